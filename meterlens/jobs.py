@@ -9,8 +9,10 @@ and return the result read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.operators import advice, alerts, anomalies, features, insights, readings, trends, usage
+from meterlens.plans import evaluation, splits
 from meterlens.sources import tables
 
 
@@ -202,3 +204,54 @@ def interaction_features(spark, data_dir):
 
 def data_quality_report(spark, data_dir):
     return readings.data_quality_report(tables.readings(spark, data_dir))
+
+
+# --- splits and evaluation -----------------------------------------------------------
+
+def chrono_split(spark, data_dir):
+    return splits.chrono_split(_v(spark, data_dir))
+
+
+def time_folds(spark, data_dir):
+    return splits.time_folds(_v(spark, data_dir))
+
+
+def standardize(spark, data_dir):
+    return splits.standardize(_v(spark, data_dir))
+
+
+def _baselines(spark, data_dir):
+    return evaluation.baseline_predictions(_v(spark, data_dir))
+
+
+def _test_lag_1(spark, data_dir):
+    p = _baselines(spark, data_dir)
+    return p.filter((F.col("model") == "lag_1") & (F.col("split") == "test"))
+
+
+def regression_metrics(spark, data_dir):
+    return evaluation.regression_metrics(_baselines(spark, data_dir))
+
+
+def overfit_gap(spark, data_dir):
+    return evaluation.overfit_gap(_baselines(spark, data_dir))
+
+
+def select_model(spark, data_dir):
+    return evaluation.select_model(_baselines(spark, data_dir))
+
+
+def residual_stats(spark, data_dir):
+    return evaluation.residual_stats(_test_lag_1(spark, data_dir))
+
+
+def residual_histogram(spark, data_dir):
+    return evaluation.residual_histogram(_test_lag_1(spark, data_dir))
+
+
+def even_sample(spark, data_dir):
+    return evaluation.even_sample(_test_lag_1(spark, data_dir))
+
+
+def model_evaluation(spark, data_dir):
+    return evaluation.evaluation_report(_baselines(spark, data_dir))
