@@ -6,6 +6,14 @@ Spark SQL expressions, windows, joins and MLlib; pandas only runs inside Spark t
 where an operator is inherently recursive (forecast roll-forward, isolation trees).
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from meterlens.session import build_session, workspace
 
+# Functions of this package that run inside Python workers (grouped pandas functions)
+# travel by value, so executors need only pyspark, pandas and NumPy installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["build_session", "workspace"]

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.operators import advice, alerts, anomalies, features, insights, readings, trends, usage
-from meterlens.plans import evaluation, splits
+from meterlens.plans import evaluation, forecast, splits, training
+from meterlens.session import workspace
 from meterlens.sources import tables
 
 
@@ -255,3 +256,93 @@ def even_sample(spark, data_dir):
 
 def model_evaluation(spark, data_dir):
     return evaluation.evaluation_report(_baselines(spark, data_dir))
+
+
+# --- training ------------------------------------------------------------------------
+
+def _feature_table(spark, data_dir):
+    return training.write_feature_table(_v(spark, data_dir), workspace(spark, "tables", "training_table"))
+
+
+def _model_dir(spark):
+    return workspace(spark, "models", "energy")
+
+
+def training_table(spark, data_dir):
+    return _feature_table(spark, data_dir).drop("position", "rows")
+
+
+def train_model(spark, data_dir):
+    return training.train_model(_feature_table(spark, data_dir), _model_dir(spark),
+                                results_dir=workspace(spark, "results"))
+
+
+def _fitted(spark, data_dir, name, cuts=(0.8, 0.9)):
+    pred = training.fit_and_predict(_feature_table(spark, data_dir), name, cuts=cuts)
+    return pred.select("reading_id", "meter_id", "split", "actual", "predicted")
+
+
+def fit_linear(spark, data_dir):
+    return _fitted(spark, data_dir, "linear")
+
+
+def fit_boosted(spark, data_dir):
+    return _fitted(spark, data_dir, "boosted_stopped")
+
+
+def fit_forest(spark, data_dir):
+    return _fitted(spark, data_dir, "forest", cuts=(0.70, 0.85))
+
+
+def feature_importance(spark, data_dir):
+    model, meta = training.load_model(spark, _model_dir(spark))
+    return training.importance_table(model, meta["kind"])
+
+
+def score_readings(spark, data_dir):
+    return training.score(_feature_table(spark, data_dir), _model_dir(spark))
+
+
+def predict_future(spark, data_dir):
+    model_dir = _model_dir(spark)
+    model, meta = training.load_model(spark, model_dir)
+    return forecast.predict_future(_v(spark, data_dir), model, meta, model_dir)
+
+
+# --- daily forecasts -----------------------------------------------------------------
+
+def future_frame(spark, data_dir):
+    return forecast.future_frame(_v(spark, data_dir))
+
+
+def holt_winters_fit(spark, data_dir):
+    return forecast.holt_winters_fit(_v(spark, data_dir))
+
+
+def forecast_backtest(spark, data_dir):
+    return forecast.forecast_backtest(_v(spark, data_dir))
+
+
+def forecast_daily(spark, data_dir, method: str = "holt_winters"):
+    v = _v(spark, data_dir)
+    if method == "holt_winters":
+        out = forecast.floored_daily(forecast.holt_winters_fit(v), method)
+    else:
+        out = forecast.forecast_lookback(v).select(
+            "meter_id", "date", forecast.round_half_even(F.col("predicted_kwh"), 2).alias("predicted_kwh"),
+            F.lit(method).alias("method"))
+    path = workspace(spark, "results", "forecast")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def lookback_windows(spark, data_dir):
+    return forecast.lookback_windows(_v(spark, data_dir))
+
+
+def forecast_lookback(spark, data_dir):
+    return forecast.forecast_lookback(_v(spark, data_dir))
+
+
+def forecast_rollup(spark, data_dir):
+    return forecast.forecast_rollup(forecast.hour_of_day_forecast(_v(spark, data_dir)))
