@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterlens.operators import advice, alerts, anomalies, features, insights, readings, trends, usage
 from meterlens.plans import evaluation, forecast, splits, training
 from meterlens.session import workspace
-from meterlens.sources import tables
+from meterlens.sources import tables, uploads
 
 
 def _v(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,3 +346,28 @@ def forecast_lookback(spark, data_dir):
 
 def forecast_rollup(spark, data_dir):
     return forecast.forecast_rollup(forecast.hour_of_day_forecast(_v(spark, data_dir)))
+
+
+# --- uploads -------------------------------------------------------------------------
+
+def _uploads(spark, data_dir):
+    return tables.read_table(spark, data_dir, "uploads"), tables.read_table(spark, data_dir, "upload_lines")
+
+
+def delimiter_detection(spark, data_dir):
+    return uploads.delimiter_detection(_uploads(spark, data_dir)[1])
+
+
+def bad_line_filter(spark, data_dir):
+    return uploads.bad_line_filter(_uploads(spark, data_dir)[1])
+
+
+def upload_quality_report(spark, data_dir):
+    return uploads.upload_quality_report(*_uploads(spark, data_dir))
+
+
+def upload_ingest(spark, data_dir):
+    ups, lines = _uploads(spark, data_dir)
+    uploads.ingest_uploads(ups, lines, workspace(spark, "tables", "uploaded_readings"),
+                           workspace(spark, "tables", "upload_ledger"))
+    return uploads.parse_uploads(ups, lines)[0]
