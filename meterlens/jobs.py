@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import advice, alerts, anomalies, features, insights, readings, trends, usage
-from meterlens.plans import evaluation, forecast, splits, training
+from meterlens.operators import advice, alerts, anomalies, features, insights, readings, resample, trends, usage
+from meterlens.plans import evaluation, forecast, maintenance, splits, training
 from meterlens.session import workspace
-from meterlens.sources import tables, uploads
+from meterlens.sources import store, tables, uploads
 
 
 def _v(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +261,7 @@ def model_evaluation(spark, data_dir):
 # --- training ------------------------------------------------------------------------
 
 def _feature_table(spark, data_dir):
-    return training.write_feature_table(_v(spark, data_dir), workspace(spark, "tables", "training_table"))
+    return training.write_feature_table(_v(spark, data_dir), _table(spark, data_dir, "training_table"))
 
 
 def _model_dir(spark):
@@ -331,7 +331,7 @@ def forecast_daily(spark, data_dir, method: str = "holt_winters"):
         out = forecast.forecast_lookback(v).select(
             "meter_id", "date", forecast.round_half_even(F.col("predicted_kwh"), 2).alias("predicted_kwh"),
             F.lit(method).alias("method"))
-    path = workspace(spark, "results", "forecast")
+    path = workspace(spark, "results", "forecast", store.dataset_tag(data_dir))
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -368,6 +368,43 @@ def upload_quality_report(spark, data_dir):
 
 def upload_ingest(spark, data_dir):
     ups, lines = _uploads(spark, data_dir)
-    uploads.ingest_uploads(ups, lines, workspace(spark, "tables", "uploaded_readings"),
-                           workspace(spark, "tables", "upload_ledger"))
+    uploads.ingest_uploads(ups, lines, _table(spark, data_dir, "uploaded_readings"),
+                           _table(spark, data_dir, "upload_ledger"))
     return uploads.parse_uploads(ups, lines)[0]
+
+
+# --- readings tables -------------------------------------------------------------------
+
+def _table(spark, data_dir, name):
+    return workspace(spark, "tables", store.dataset_tag(data_dir), name)
+
+
+def load_readings(spark, data_dir):
+    return maintenance.load_readings(tables.readings(spark, data_dir), _table(spark, data_dir, "readings"))
+
+
+def validate_readings(spark, data_dir):
+    return maintenance.validate_and_split(tables.readings(spark, data_dir), tables.meters(spark, data_dir),
+                                          _table(spark, data_dir, "readings_clean"),
+                                          _table(spark, data_dir, "readings_quarantine"))
+
+
+def readings_merge(spark, data_dir):
+    return maintenance.merge_readings(tables.readings(spark, data_dir), _table(spark, data_dir, "readings_merged"))
+
+
+def hourly_usage_rollup(spark, data_dir):
+    return maintenance.update_hourly_rollup(tables.readings(spark, data_dir), _table(spark, data_dir, "hourly_rollup"))
+
+
+def stride_sample(spark, data_dir):
+    return maintenance.stride_sample(_v(spark, data_dir))
+
+
+def resample_readings_hourly(spark, data_dir):
+    return resample.resample_readings_hourly(_v(spark, data_dir))
+
+
+def sensor_export_preprocess(spark, data_dir):
+    raw = tables.read_table(spark, data_dir, "sensor_minutes")
+    return store.overwrite(resample.sensor_export_preprocess(raw), _table(spark, data_dir, "sensor_hourly"))
