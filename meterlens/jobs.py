@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import advice, alerts, anomalies, features, insights, readings, resample, trends, usage
+from meterlens.operators import advice, alerts, anomalies, features, insights, isolation, readings, resample, trends, usage
 from meterlens.plans import evaluation, forecast, maintenance, splits, training
 from meterlens.session import workspace
 from meterlens.sources import store, tables, uploads
@@ -408,3 +408,12 @@ def resample_readings_hourly(spark, data_dir):
 def sensor_export_preprocess(spark, data_dir):
     raw = tables.read_table(spark, data_dir, "sensor_minutes")
     return store.overwrite(resample.sensor_export_preprocess(raw), _table(spark, data_dir, "sensor_hourly"))
+
+
+def isolation_anomalies(spark, data_dir):
+    return isolation.isolation_anomalies(_v(spark, data_dir))
+
+
+def anomaly_detection(spark, data_dir):
+    v = _v(spark, data_dir)
+    return anomalies.anomaly_view(v, isolation.isolation_anomalies(v))
