@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterlens.operators import advice, alerts, anomalies, features, insights, isolation, readings, resample, trends, usage
 from meterlens.plans import evaluation, forecast, maintenance, splits, training
 from meterlens.session import workspace
+from meterlens.streaming import readings as streams
 from meterlens.sources import store, tables, uploads
 
 
@@ -417,3 +418,31 @@ def isolation_anomalies(spark, data_dir):
 def anomaly_detection(spark, data_dir):
     v = _v(spark, data_dir)
     return anomalies.anomaly_view(v, isolation.isolation_anomalies(v))
+
+
+# --- streams -------------------------------------------------------------------------
+
+def _stream_dir(spark, data_dir, name):
+    return workspace(spark, "streams", store.dataset_tag(data_dir), name)
+
+
+def stream_ingest_readings(spark, data_dir):
+    base = _stream_dir(spark, data_dir, "ingest")
+    return streams.ingest(spark, data_dir, f"{base}/table", f"{base}/checkpoint")
+
+
+def stream_hourly_usage(spark, data_dir):
+    base = _stream_dir(spark, data_dir, "hourly_usage")
+    return streams.hourly_usage(spark, data_dir, f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_daily_alerts(spark, data_dir):
+    base = _stream_dir(spark, data_dir, "daily_alerts")
+    settings = tables.read_table(spark, data_dir, "alert_settings")
+    return streams.daily_alerts(spark, data_dir, settings, f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_hourly_alerts(spark, data_dir):
+    base = _stream_dir(spark, data_dir, "hourly_alerts")
+    settings = tables.read_table(spark, data_dir, "alert_settings")
+    return streams.hourly_alerts(spark, data_dir, settings, f"{base}/out", f"{base}/checkpoint")

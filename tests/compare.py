@@ -28,7 +28,7 @@ def run_sql(con, sql: str) -> pd.DataFrame:
 
 
 def _norm(x):
-    if x is None:
+    if x is None or x is pd.NaT:
         return None
     if isinstance(x, float) and math.isnan(x):
         return None
