@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.operators import advice, alerts, anomalies, features, insights, isolation, readings, resample, trends, usage
-from meterlens.plans import evaluation, forecast, maintenance, splits, training
+from meterlens.plans import evaluation, forecast, maintenance, report, splits, training, tuning
 from meterlens.session import workspace
 from meterlens.streaming import readings as streams
 from meterlens.sources import store, tables, uploads
@@ -202,6 +202,17 @@ def interaction_features(spark, data_dir):
     return features.interaction_features(_v(spark, data_dir))
 
 
+def features_with_history(spark, data_dir, cutoff=None):
+    """Features of the readings that arrived last, seeded from earlier history.
+
+    Without a ``cutoff`` the newest tenth of arrivals (by received_at) counts as new.
+    """
+    v = _v(spark, data_dir)
+    if cutoff is None:
+        cutoff = v.agg(F.percentile_approx("received_at", 0.9).alias("c")).first()["c"]
+    return features.features_with_history(v, cutoff)
+
+
 # --- readings hygiene ------------------------------------------------------------------
 
 def data_quality_report(spark, data_dir):
@@ -446,3 +457,18 @@ def stream_hourly_alerts(spark, data_dir):
     base = _stream_dir(spark, data_dir, "hourly_alerts")
     settings = tables.read_table(spark, data_dir, "alert_settings")
     return streams.hourly_alerts(spark, data_dir, settings, f"{base}/out", f"{base}/checkpoint")
+
+
+# --- report and stored results -------------------------------------------------------
+
+def notebook_tuning(spark, data_dir):
+    return tuning.notebook_tuning(_feature_table(spark, data_dir), workspace(spark, "models", "tuned"))
+
+
+def energy_report(spark, data_dir):
+    return report.energy_report(_v(spark, data_dir))
+
+
+def saved_results(spark, data_dir):
+    return training.saved_results(spark, workspace(spark, "results"),
+                                  workspace(spark, "results", "forecast", store.dataset_tag(data_dir)))
