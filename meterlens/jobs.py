@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import advice, alerts, anomalies, features, insights, isolation, readings, resample, trends, usage
 from meterlens.plans import evaluation, forecast, maintenance, report, splits, training, tuning
-from meterlens.session import workspace
+from meterlens.session import materialize, workspace
 from meterlens.streaming import readings as streams
 from meterlens.sources import store, tables, uploads
 
@@ -22,6 +22,11 @@ def _v(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.valid_readings(tables.readings(spark, data_dir))
 
 
+def _vm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings view written once, for jobs that read it several times."""
+    return materialize(_v(spark, data_dir))
+
+
 # --- usage -----------------------------------------------------------------------------
 
 def daily_usage(spark, data_dir):
@@ -41,7 +46,7 @@ def monthly_usage(spark, data_dir):
 
 
 def summary_statistics(spark, data_dir):
-    return usage.summary_statistics(_v(spark, data_dir))
+    return usage.summary_statistics(_vm(spark, data_dir))
 
 
 def appliance_breakdown(spark, data_dir):
@@ -109,11 +114,11 @@ def insight_top_appliance(spark, data_dir):
 
 
 def insight_next_month(spark, data_dir):
-    return insights.insight_next_month(_v(spark, data_dir))
+    return insights.insight_next_month(_vm(spark, data_dir))
 
 
 def insight_spike_health(spark, data_dir):
-    return insights.insight_spike_health(_v(spark, data_dir))
+    return insights.insight_spike_health(_vm(spark, data_dir))
 
 
 def insight_monthly_cost(spark, data_dir):
@@ -125,29 +130,29 @@ def insight_weekend(spark, data_dir):
 
 
 def ai_insights(spark, data_dir):
-    return insights.ai_insights(_v(spark, data_dir))
+    return insights.ai_insights(_vm(spark, data_dir))
 
 
 def recommendations(spark, data_dir):
-    return advice.recommendations(_v(spark, data_dir))
+    return advice.recommendations(_vm(spark, data_dir))
 
 
 # --- anomalies -------------------------------------------------------------------------
 
 def zscore_anomalies(spark, data_dir):
-    return anomalies.zscore_anomalies(_v(spark, data_dir))
+    return anomalies.zscore_anomalies(_vm(spark, data_dir))
 
 
 def anomaly_list(spark, data_dir):
-    return anomalies.anomaly_list(anomalies.zscore_flags(_v(spark, data_dir)))
+    return anomalies.anomaly_list(anomalies.zscore_flags(_vm(spark, data_dir)))
 
 
 def anomaly_daily_counts(spark, data_dir):
-    return anomalies.anomaly_daily_counts(anomalies.zscore_flags(_v(spark, data_dir)))
+    return anomalies.anomaly_daily_counts(anomalies.zscore_flags(_vm(spark, data_dir)))
 
 
 def anomaly_summary(spark, data_dir):
-    return anomalies.anomaly_summary(anomalies.zscore_flags(_v(spark, data_dir)))
+    return anomalies.anomaly_summary(anomalies.zscore_flags(_vm(spark, data_dir)))
 
 
 # --- alerts ----------------------------------------------------------------------------
@@ -165,11 +170,11 @@ def hourly_alerts(spark, data_dir):
 
 
 def alert_feed(spark, data_dir):
-    return alerts.alert_feed(_v(spark, data_dir))
+    return alerts.alert_feed(_vm(spark, data_dir))
 
 
 def alert_summary(spark, data_dir):
-    return alerts.alert_summary(_v(spark, data_dir))
+    return alerts.alert_summary(_vm(spark, data_dir))
 
 
 def current_alert_settings(spark, data_dir):
@@ -177,7 +182,7 @@ def current_alert_settings(spark, data_dir):
 
 
 def alerts_with_settings(spark, data_dir):
-    return alerts.alerts_with_settings(_v(spark, data_dir), tables.read_table(spark, data_dir, "alert_settings"))
+    return alerts.alerts_with_settings(_vm(spark, data_dir), tables.read_table(spark, data_dir, "alert_settings"))
 
 
 # --- features --------------------------------------------------------------------------
@@ -187,15 +192,15 @@ def cyclical_features(spark, data_dir):
 
 
 def lag_features(spark, data_dir):
-    return features.lag_features(_v(spark, data_dir))
+    return features.lag_features(_vm(spark, data_dir))
 
 
 def rolling_window_features(spark, data_dir):
-    return features.rolling_window_features(_v(spark, data_dir))
+    return features.rolling_window_features(_vm(spark, data_dir))
 
 
 def ewm_features(spark, data_dir):
-    return features.ewm_features(_v(spark, data_dir))
+    return features.ewm_features(_vm(spark, data_dir))
 
 
 def interaction_features(spark, data_dir):
@@ -207,7 +212,7 @@ def features_with_history(spark, data_dir, cutoff=None):
 
     Without a ``cutoff`` the newest tenth of arrivals (by received_at) counts as new.
     """
-    v = _v(spark, data_dir)
+    v = _vm(spark, data_dir)
     if cutoff is None:
         cutoff = v.agg(F.percentile_approx("received_at", 0.9).alias("c")).first()["c"]
     return features.features_with_history(v, cutoff)
@@ -222,19 +227,19 @@ def data_quality_report(spark, data_dir):
 # --- splits and evaluation -----------------------------------------------------------
 
 def chrono_split(spark, data_dir):
-    return splits.chrono_split(_v(spark, data_dir))
+    return splits.chrono_split(_vm(spark, data_dir))
 
 
 def time_folds(spark, data_dir):
-    return splits.time_folds(_v(spark, data_dir))
+    return splits.time_folds(_vm(spark, data_dir))
 
 
 def standardize(spark, data_dir):
-    return splits.standardize(_v(spark, data_dir))
+    return splits.standardize(_vm(spark, data_dir))
 
 
 def _baselines(spark, data_dir):
-    return evaluation.baseline_predictions(_v(spark, data_dir))
+    return evaluation.baseline_predictions(_vm(spark, data_dir))
 
 
 def _test_lag_1(spark, data_dir):
@@ -273,7 +278,7 @@ def model_evaluation(spark, data_dir):
 # --- training ------------------------------------------------------------------------
 
 def _feature_table(spark, data_dir):
-    return training.write_feature_table(_v(spark, data_dir), _table(spark, data_dir, "training_table"))
+    return training.write_feature_table(_vm(spark, data_dir), _table(spark, data_dir, "training_table"))
 
 
 def _model_dir(spark):
@@ -318,7 +323,7 @@ def score_readings(spark, data_dir):
 def predict_future(spark, data_dir):
     model_dir = _model_dir(spark)
     model, meta = training.load_model(spark, model_dir)
-    return forecast.predict_future(_v(spark, data_dir), model, meta, model_dir)
+    return forecast.predict_future(_vm(spark, data_dir), model, meta, model_dir)
 
 
 # --- daily forecasts -----------------------------------------------------------------
@@ -353,7 +358,7 @@ def lookback_windows(spark, data_dir):
 
 
 def forecast_lookback(spark, data_dir):
-    return forecast.forecast_lookback(_v(spark, data_dir))
+    return forecast.forecast_lookback(_vm(spark, data_dir))
 
 
 def forecast_rollup(spark, data_dir):
@@ -410,7 +415,7 @@ def hourly_usage_rollup(spark, data_dir):
 
 
 def stride_sample(spark, data_dir):
-    return maintenance.stride_sample(_v(spark, data_dir))
+    return maintenance.stride_sample(_vm(spark, data_dir))
 
 
 def resample_readings_hourly(spark, data_dir):
@@ -423,11 +428,11 @@ def sensor_export_preprocess(spark, data_dir):
 
 
 def isolation_anomalies(spark, data_dir):
-    return isolation.isolation_anomalies(_v(spark, data_dir))
+    return isolation.isolation_anomalies(_vm(spark, data_dir))
 
 
 def anomaly_detection(spark, data_dir):
-    v = _v(spark, data_dir)
+    v = _vm(spark, data_dir)
     return anomalies.anomaly_view(v, isolation.isolation_anomalies(v))
 
 
@@ -466,7 +471,7 @@ def notebook_tuning(spark, data_dir):
 
 
 def energy_report(spark, data_dir):
-    return report.energy_report(_v(spark, data_dir))
+    return report.energy_report(_vm(spark, data_dir))
 
 
 def saved_results(spark, data_dir):

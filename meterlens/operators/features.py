@@ -7,7 +7,7 @@ single sort and window pass per bounded bucket (see ``operators.series``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import add_calendar, cyclical
@@ -50,16 +50,23 @@ def lag_exprs(value: str = "energy_kwh", lags=LAGS, diffs=DIFFS) -> dict:
 
 
 def rolling_exprs(value: str = "energy_kwh", means=ROLLING_MEANS, stds=ROLLING_STDS) -> dict:
-    """Frames of the N previous rows, the current row excluded; mean null and std 0 until full."""
+    """Frames of the N previous rows, the current row excluded; mean null and std 0 until full.
+
+    A frame is full exactly when the row's series position is at least N (the bucket
+    halo supplies the rows before a bucket).  Means come from one running sum per
+    bucket, ``(S[i-1] - S[i-1-N]) / N``, which costs the same for every N; standard
+    deviations are exact frame aggregates.
+    """
     out = {}
     w = series.bucket_window()
+    running = F.col(RUNNING)
     for n in means:
-        frame = w.rowsBetween(-n, -1)
-        out[f"rolling_{n}_mean"] = F.when(F.count(value).over(frame) == n, F.avg(value).over(frame))
+        before = F.lag(running, 1).over(w)
+        start = F.coalesce(F.lag(running, n + 1).over(w), F.lit(0.0))
+        out[f"rolling_{n}_mean"] = F.when(F.col("pos") >= n, (before - start) / F.lit(float(n)))
     for n in stds:
         frame = w.rowsBetween(-n, -1)
-        out[f"rolling_{n}_std"] = F.when(F.count(value).over(frame) == n,
-                                         F.stddev_samp(value).over(frame)).otherwise(F.lit(0.0))
+        out[f"rolling_{n}_std"] = F.when(F.col("pos") >= n, F.stddev_samp(value).over(frame)).otherwise(F.lit(0.0))
     return out
 
 
@@ -67,10 +74,19 @@ def ewm_exprs(value: str = "energy_kwh", spans=EWM_SPANS, lookback: int = EWM_LO
     return {f"ewm_{s}": series.ewm_previous(value, s, lookback) for s in spans}
 
 
-def windowed(positioned: DataFrame, exprs: dict, lookback: int) -> DataFrame:
-    """Evaluate window expressions over bucketed series and keep each row once."""
+RUNNING = "_running_sum"
+
+
+def windowed(positioned: DataFrame, exprs: dict, lookback: int, value: str = "energy_kwh") -> DataFrame:
+    """Evaluate window expressions over bucketed series and keep each row once.
+
+    The running sum of ``value`` within each bucket is added first, for expressions
+    (rolling means) that difference it.
+    """
     b = series.bucketed(positioned, lookback)
-    return b.withColumns(exprs).filter(F.col("_own")).drop("_bucket", "_own")
+    running = F.sum(value).over(series.bucket_window().rowsBetween(Window.unboundedPreceding, 0))
+    b = b.withColumn(RUNNING, running)
+    return b.withColumns(exprs).filter(F.col("_own")).drop("_bucket", "_own", RUNNING)
 
 
 def lag_features(v: DataFrame) -> DataFrame:

@@ -27,16 +27,18 @@ def valid_readings(readings: DataFrame) -> DataFrame:
     """One row per reading_id with ts set and energy_kwh neither null nor NaN.
 
     Re-deliveries are identical rows, so any copy may stand for the reading; the filter
-    runs before the de-duplicating shuffle so bad rows never cross the network.
+    runs before the de-duplicating shuffle so bad rows never cross the network.  The key
+    includes meter_id (equal in every copy) so that the remaining columns are all
+    fixed-width and the de-duplication runs as a hash aggregate rather than a sort.
     """
     return (readings
             .filter(F.col("ts").isNotNull() & is_number("energy_kwh"))
-            .dropDuplicates(["reading_id"]))
+            .dropDuplicates(["reading_id", "meter_id"]))
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """One row per reading_id, whatever its values."""
-    return readings.dropDuplicates(["reading_id"])
+    return readings.dropDuplicates(["reading_id", "meter_id"])
 
 
 def fill_weather(df: DataFrame) -> DataFrame:

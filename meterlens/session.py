@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -57,6 +58,32 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+MATERIALIZE_CONF = "spark.meterlens.materializeMinBytes"
+MATERIALIZE_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df) -> int:
+    """Catalyst's size estimate of a DataFrame's optimised plan."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan would otherwise recompute the same input several times (for
+    example a de-duplicated readings view feeding counts, offsets and windows); the
+    written copy also cuts the lineage, so lost executors recompute from it.  Inputs
+    estimated below ``spark.meterlens.materializeMinBytes`` (256 MB by default) are
+    cheaper to recompute than to write, and are returned as they are.
+    """
+    spark = df.sparkSession
+    threshold = int(spark.conf.get(MATERIALIZE_CONF, str(MATERIALIZE_MIN_BYTES)))
+    if estimated_bytes(df) < threshold:
+        return df
+    workspace(spark)
+    return df.checkpoint(eager=True)
+
+
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the workspace for one run of a job."""
     return workspace(spark, *parts, uuid.uuid4().hex[:12])
