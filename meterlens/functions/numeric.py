@@ -15,11 +15,13 @@ MISSING_MARKERS = ["?", "nan", "n/a", "na", "null", "none", ""]
 def round_half_even(col: Column | str, digits: int) -> Column:
     """Round to ``digits`` decimals, ties to even, the way NumPy does on doubles.
 
-    ``rint(x * 10^d) / 10^d``; adding 0.0 clears negative zero.
+    ``rint(x * 10^d) / 10^d``; adding 0.0 clears negative zero.  The value is first
+    snapped to 10 decimals, so that a sum or mean whose last bits depend on the order
+    of addition (which differs between plans and engines) rounds the same way.
     """
     c = F.col(col) if isinstance(col, str) else col
     scale = float(10 ** digits)
-    return F.rint(c * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
+    return F.rint(F.round(c, 10) * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
 def is_number(col: Column | str) -> Column:

@@ -1,7 +1,7 @@
 -- Daily alerts using the user's threshold in force that day, else the computed one.
 WITH v AS (SELECT DISTINCT * FROM readings WHERE ts IS NOT NULL AND energy_kwh IS NOT NULL AND NOT isnan(energy_kwh)),
 d AS (SELECT meter_id, CAST(ts AS DATE) AS date, sum(energy_kwh) AS total_kwh FROM v GROUP BY ALL),
-c AS (SELECT meter_id, round_even((avg(total_kwh) + 1.5 * stddev_samp(total_kwh)) * 100, 0) / 100 + 0.0 AS computed
+c AS (SELECT meter_id, round_even(round((avg(total_kwh) + 1.5 * stddev_samp(total_kwh)), 10) * 100, 0) / 100 + 0.0 AS computed
       FROM d GROUP BY ALL),
 s AS (SELECT d.meter_id, d.date, arg_max({'t': a.daily_threshold_kwh}, (a.set_at, a.setting_id)).t AS user_t,
              count(a.setting_id) AS n

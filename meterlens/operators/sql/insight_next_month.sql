@@ -6,7 +6,7 @@ j AS (SELECT l.meter_id, current_month, CAST(current_month % 12 + 1 AS INTEGER)
       FROM l JOIN m c ON c.meter_id = l.meter_id AND c.month = l.current_month
              JOIN m n ON n.meter_id = l.meter_id AND n.month = l.current_month % 12 + 1
       WHERE c.kwh <> 0),
-p AS (SELECT *, round_even((nxt - cur) * 100.0 / cur * 10, 0) / 10 + 0.0 AS change_pct FROM j)
+p AS (SELECT *, round_even(round((nxt - cur) * 100.0 / cur, 10) * 10, 0) / 10 + 0.0 AS change_pct FROM j)
 SELECT meter_id, current_month, next_month, change_pct,
        CASE WHEN change_pct > 10 THEN 'warning' WHEN change_pct < -5 THEN 'success' ELSE 'info' END AS severity
 FROM p

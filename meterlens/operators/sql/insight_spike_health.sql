@@ -4,5 +4,5 @@ z AS (SELECT *, CASE WHEN count(energy_kwh) OVER f = 24 AND stddev_samp(energy_k
                 THEN (energy_kwh - avg(energy_kwh) OVER f) / stddev_samp(energy_kwh) OVER f END AS z
       FROM v WINDOW f AS (PARTITION BY meter_id ORDER BY ts, seq, reading_id ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)),
 s AS (SELECT meter_id, count_if(abs(z) > 3) AS spikes,
-             round_even(count_if(abs(z) > 3) * 100.0 / count(*) * 100, 0) / 100 + 0.0 AS spike_pct FROM z GROUP BY ALL)
+             round_even(round(count_if(abs(z) > 3) * 100.0 / count(*), 10) * 100, 0) / 100 + 0.0 AS spike_pct FROM z GROUP BY ALL)
 SELECT meter_id, spikes, spike_pct, CASE WHEN spike_pct < 3 THEN 'success' ELSE 'danger' END AS severity FROM s

@@ -11,6 +11,6 @@ t AS (SELECT meter_id, sum(energy_kwh) AS total,
 u AS (SELECT meter_id, total, unnest(apps) AS app FROM t),
 best AS (SELECT meter_id, any_value(total) AS total, arg_max(app, (app.kwh, app.p)) AS top
          FROM u WHERE app.n > 0 GROUP BY ALL),
-p AS (SELECT meter_id, top.a AS appliance, round_even(top.kwh * 100.0 / total * 10, 0) / 10 + 0.0 AS top_pct
+p AS (SELECT meter_id, top.a AS appliance, round_even(round(top.kwh * 100.0 / total, 10) * 10, 0) / 10 + 0.0 AS top_pct
       FROM best WHERE total <> 0)
 SELECT meter_id, appliance, top_pct, CASE WHEN top_pct > 30 THEN 'warning' ELSE 'info' END AS severity FROM p

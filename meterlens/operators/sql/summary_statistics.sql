@@ -17,7 +17,7 @@ SELECT b.meter_id, total_kwh, days, total_kwh / days AS avg_daily_kwh, mean_kwh,
        ['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][pd.k + 1] AS peak_day,
        ['January','February','March','April','May','June','July','August','September','October',
         'November','December'][pm.k] AS peak_month,
-       CASE WHEN std_kwh IS NULL OR round_even(total_kwh / days * 100, 0) = 0 THEN NULL
-            ELSE CAST(floor(least(greatest(100 - 10 * (round_even(std_kwh * 1000, 0) / 1000)
-                 / (round_even(total_kwh / days * 100, 0) / 100), 70), 95) + 0.5) AS INTEGER) END AS efficiency_score
+       CASE WHEN std_kwh IS NULL OR round_even(round(total_kwh / days, 10) * 100, 0) = 0 THEN NULL
+            ELSE CAST(floor(least(greatest(100 - 10 * (round_even(round(std_kwh, 10) * 1000, 0) / 1000)
+                 / (round_even(round(total_kwh / days, 10) * 100, 0) / 100), 70), 95) + 0.5) AS INTEGER) END AS efficiency_score
 FROM base b JOIN ph USING (meter_id) JOIN pd USING (meter_id) JOIN pm USING (meter_id)

@@ -2,10 +2,10 @@
 WITH v AS (SELECT DISTINCT * FROM readings WHERE ts IS NOT NULL AND energy_kwh IS NOT NULL AND NOT isnan(energy_kwh)),
 c AS (SELECT *, CAST(hour(ts) AS INTEGER) AS hour, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week,
              CAST(month(ts) AS INTEGER) AS month, CAST(CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
-             coalesce(temperature_c, round_even((15 + 15 * sin(2 * pi() * (dayofyear(ts) - 80) / 365.0)
-                                               + 3 * sin(2 * pi() * (hour(ts) - 6) / 24.0)) * 10, 0) / 10 + 0.0) AS t
+             coalesce(temperature_c, round_even(round((15 + 15 * sin(2 * pi() * (dayofyear(ts) - 80) / 365.0)
+                                               + 3 * sin(2 * pi() * (hour(ts) - 6) / 24.0)), 10) * 10, 0) / 10 + 0.0) AS t
       FROM v),
-w AS (SELECT *, coalesce(humidity_pct, round_even(least(greatest(60 - t / 2, 20), 95) * 10, 0) / 10 + 0.0) AS hmd,
+w AS (SELECT *, coalesce(humidity_pct, round_even(round(least(greatest(60 - t / 2, 20), 95), 10) * 10, 0) / 10 + 0.0) AS hmd,
              ac_kwh IS NULL OR lighting_kwh IS NULL OR kitchen_kwh IS NULL OR fan_kwh IS NULL
              OR entertainment_kwh IS NULL OR other_kwh IS NULL AS miss FROM c),
 f AS (SELECT *, coalesce(ac_kwh, greatest(0, energy_kwh * 0.40)) AS a1, coalesce(lighting_kwh, greatest(0, energy_kwh * 0.15)) AS a2,

@@ -19,8 +19,8 @@ mm AS (SELECT model, split, candidate, n,
               CASE WHEN n < 2 THEN 0.0 ELSE mae END AS mae, CASE WHEN n < 2 THEN 0.0 ELSE rmse END AS rmse,
               CASE WHEN n < 2 THEN 0.0 WHEN sst = 0 THEN NULL ELSE 1 - sse / sst END AS r2,
               CASE WHEN n < 2 THEN 0.0 ELSE mape END AS mape FROM m),
-g AS (SELECT model, round_even(max(r2) FILTER (WHERE split = 'train') * 10000, 0) / 10000 + 0.0 AS train_r2,
-             round_even(max(r2) FILTER (WHERE split = 'test') * 10000, 0) / 10000 + 0.0 AS test_r2 FROM mm GROUP BY ALL)
-SELECT model, train_r2, test_r2, round_even((train_r2 - test_r2) * 10000, 0) / 10000 + 0.0 AS gap,
-       round_even((train_r2 - test_r2) * 10000, 0) / 10000 > 0.05 AS overfit
+g AS (SELECT model, round_even(round(max(r2) FILTER (WHERE split = 'train'), 10) * 10000, 0) / 10000 + 0.0 AS train_r2,
+             round_even(round(max(r2) FILTER (WHERE split = 'test'), 10) * 10000, 0) / 10000 + 0.0 AS test_r2 FROM mm GROUP BY ALL)
+SELECT model, train_r2, test_r2, round_even(round((train_r2 - test_r2), 10) * 10000, 0) / 10000 + 0.0 AS gap,
+       round_even(round((train_r2 - test_r2), 10) * 10000, 0) / 10000 > 0.05 AS overfit
 FROM g
