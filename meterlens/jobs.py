@@ -210,11 +210,12 @@ def interaction_features(spark, data_dir):
 def features_with_history(spark, data_dir, cutoff=None):
     """Features of the readings that arrived last, seeded from earlier history.
 
-    Without a ``cutoff`` the newest tenth of arrivals (by received_at) counts as new.
+    Without a ``cutoff``, readings that arrived in the last 30 days before the latest
+    arrival count as new.
     """
     v = _vm(spark, data_dir)
     if cutoff is None:
-        cutoff = v.agg(F.percentile_approx("received_at", 0.9).alias("c")).first()["c"]
+        cutoff = v.agg((F.max("received_at") - F.expr("INTERVAL 30 DAYS")).alias("c")).first()["c"]
     return features.features_with_history(v, cutoff)
 
 
