@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -87,12 +86,3 @@ def materialize(df):
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the workspace for one run of a job."""
     return workspace(spark, *parts, uuid.uuid4().hex[:12])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that plain-file helpers can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
