@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import advice, alerts, anomalies, features, insights, isolation, readings, resample, trends, usage
+from meterlens.operators import (advice, alerts, anomalies, features, insights, isolation, outages, readings, resample,
+                                 trends, usage)
 from meterlens.plans import evaluation, forecast, maintenance, report, splits, training, tuning
 from meterlens.session import materialize, workspace
 from meterlens.streaming import readings as streams
@@ -478,3 +479,13 @@ def energy_report(spark, data_dir):
 def saved_results(spark, data_dir):
     return training.saved_results(spark, workspace(spark, "results"),
                                   workspace(spark, "results", "forecast", store.dataset_tag(data_dir)))
+
+
+# --- further usage views -------------------------------------------------------------
+
+def monthly_bill(spark, data_dir):
+    return usage.monthly_bill(_v(spark, data_dir), tables.meters(spark, data_dir))
+
+
+def reading_outages(spark, data_dir):
+    return outages.reading_outages(_v(spark, data_dir))

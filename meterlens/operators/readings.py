@@ -93,9 +93,8 @@ def require_parsable_time(readings: DataFrame) -> None:
 
 def validate_readings(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Classify each distinct reading_id as ok or rejected with the first reason that applies."""
-    per_id = (readings.groupBy("reading_id")
-              .agg(F.count(F.lit(1)).cast("int").alias("deliveries"),
-                   F.first("meter_id").alias("meter_id"), F.first("ts").alias("ts"),
+    per_id = (readings.groupBy("reading_id", "meter_id")
+              .agg(F.count(F.lit(1)).cast("int").alias("deliveries"), F.first("ts").alias("ts"),
                    F.first("seq").alias("seq"), F.first("received_at").alias("received_at"),
                    F.first("energy_kwh").alias("energy_kwh")))
     known = meters.select("meter_id").distinct().withColumn("_known", F.lit(True))

@@ -139,6 +139,20 @@ def fleet_scorecard(v: DataFrame, meters: DataFrame, default_rate: float = 6.5,
         rate.alias("rate"), (total / F.lit(float(months)) * rate).alias("monthly_cost"))
 
 
+def monthly_bill(v: DataFrame, meters: DataFrame, default_rate: float = 6.5) -> DataFrame:
+    """Energy and bill per meter and calendar month (year and month), at the meter's own tariff.
+
+    Unlike the pooled monthly chart, months of different years stay apart; meters absent
+    from the register, or without a tariff, are billed at the default rate.
+    """
+    per_month = v.groupBy("meter_id", F.date_trunc("month", "ts").cast("date").alias("month_start")).agg(
+        F.sum(E()).alias("kwh"), F.count_distinct(F.to_date("ts")).alias("days"))
+    rates = meters.select("meter_id", "tariff_per_kwh").dropDuplicates(["meter_id"])
+    out = per_month.join(rates, "meter_id", "left")
+    rate = F.coalesce(F.col("tariff_per_kwh"), F.lit(default_rate))
+    return out.select("meter_id", "month_start", "kwh", "days", rate.alias("rate"), (F.col("kwh") * rate).alias("bill"))
+
+
 def approx_usage_quantiles(v: DataFrame, accuracy: int = 10000) -> DataFrame:
     """1st, 50th and 99th percentiles of each meter's readings from a bounded-memory sketch."""
     q = F.percentile_approx(E(), [0.01, 0.5, 0.99], accuracy)
