@@ -14,6 +14,7 @@ from meterlens.operators import series
 
 
 def _series_df(spark, sizes, seed=7, ties=True):
+    """Made-up readings for the tests: random steps (with equal times) and values per meter."""
     rng = random.Random(seed)
     rows, rid = [], 0
     base = dt.datetime(2025, 1, 1)
@@ -79,7 +80,7 @@ def test_ewm_matches_pandas_recursion(spark, span):
 
 
 def test_ewm_small_case(spark):
-    # Values 13, 26, 39, 52 with span 12: null, 13, 15, 18.6923...
+    # Made-up values 13, 26, 39, 52 with span 12: null, 13, 15, 18.6923...
     rows = [("m", i, 0, dt.datetime(2025, 1, 1, i), v) for i, v in enumerate([13.0, 26.0, 39.0, 52.0])]
     df = spark.createDataFrame(rows, "meter_id string, reading_id long, seq long, ts timestamp, energy_kwh double")
     p = series.bucketed(series.with_positions(df), lookback=400)
