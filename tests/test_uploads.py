@@ -174,3 +174,28 @@ def test_upload_ingest_rows(spark, folder):
                 expected[(u, ln)] = (ups.loc[u, "meter_id"], ts, e)
     got = {(r.upload_id, r.line_no): (r.meter_id, r.ts, r.energy_kwh) for r in jobs.upload_ingest(spark, folder).collect()}
     assert got == expected
+
+
+def test_files_become_upload_lines(spark, tmp_path):
+    from meterlens.sources import files, uploads as up
+
+    # Made-up upload files for the test: a CRLF file with a byte-order mark and a short line.
+    meter = tmp_path / "EMTEST0001"
+    meter.mkdir()
+    (meter / "Readings.CSV").write_bytes("﻿Timestamp,Consumption\r\n2025-07-29 18:00,0.5\r\n2025-07-29 19:00\r\n\r\n".encode())
+    (meter / "notes.md").write_text("not an upload\n")
+    ups, lines = files.read_upload_files(spark, str(meter))
+    assert [r.meter_id for r in ups.collect()] == ["EMTEST0001"]
+    got = sorted((r.line_no, r.line) for r in lines.collect())
+    assert got == [(1, "﻿Timestamp,Consumption\r"), (2, "2025-07-29 18:00,0.5\r"), (3, "2025-07-29 19:00\r"), (4, "\r")]
+    rows, _ = up.parse_uploads(ups, lines)
+    assert [(r.line_no, r.energy_kwh) for r in rows.collect()] == [(2, 0.5)]
+
+
+def test_readings_round_trip_as_csv(spark, tmp_path, tiny):
+    from meterlens.sources import files, tables
+
+    r = tables.readings(spark, tiny)
+    files.write_readings(r, str(tmp_path / "csv"), fmt="csv")
+    back = files.read_readings_csv(spark, str(tmp_path / "csv"), r.schema)
+    assert back.exceptAll(r).count() == 0 and r.exceptAll(back).count() == 0
