@@ -56,9 +56,12 @@ def with_positions(df: DataFrame, order: Sequence[str] = READING_ORDER, key: str
     tagged = df.withColumn("_lead", lead)
     stats = tagged.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.min("_lead").alias("_lo"), F.max("_lead").alias("_hi"))
-    width = F.greatest(F.lit(1.0), F.ceil(
-        (F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(float(chunk_rows)) / F.col("n")))
-    stats = stats.select(key, "n", "_lo", width.cast("long").alias("_width"))
+    # A chunk spans about chunk_rows rows at the meter's average density; a meter with at
+    # most chunk_rows rows is one chunk (the width is capped at its span, which keeps the
+    # value within 64 bits for sparse meters).
+    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
+    width = F.ceil(F.least(span * F.lit(float(chunk_rows)) / F.col("n"), span))
+    stats = stats.select(key, "n", "_lo", F.greatest(F.lit(1), width).cast("long").alias("_width"))
     tagged = tagged.join(stats, key).withColumn(
         "_chunk", F.floor((F.col("_lead") - F.col("_lo")) / F.col("_width")))
     counts = tagged.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_cnt"))

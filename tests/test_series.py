@@ -90,3 +90,11 @@ def test_ewm_small_case(spark):
     assert out[1] == pytest.approx(13.0)
     assert out[2] == pytest.approx(15.0)
     assert out[3] == pytest.approx(18.692307692, rel=1e-9)
+
+
+def test_positions_of_a_sparse_meter(spark):
+    # Made-up meter with two readings ten years apart: one chunk, positions 0 and 1.
+    rows = [("sparse", 1, 0, dt.datetime(2015, 1, 1), 1.0), ("sparse", 2, 1, dt.datetime(2025, 1, 1), 2.0)]
+    df = spark.createDataFrame(rows, "meter_id string, reading_id long, seq long, ts timestamp, energy_kwh double")
+    got = sorted((r.reading_id, r.pos, r.n) for r in series.with_positions(df).collect())
+    assert got == [(1, 0, 2), (2, 1, 2)]
