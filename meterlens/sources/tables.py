@@ -39,8 +39,16 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Stored times are zone-less wall-clock values read as UTC; calendar fields (hour, date)
+    then equal the stored wall clock, with no daylight-saving gaps."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of a data folder as ``<base>/<name>.parquet``."""
+    use_utc(spark)
     return normalise_times(spark.read.parquet(table_path(base, name)))
 
 

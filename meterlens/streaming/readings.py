@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterlens.functions.numeric import is_number
 from meterlens.operators.alerts import DAILY_CRITICAL, HOURLY_CRITICAL, settings_by_day
-from meterlens.sources.tables import normalise_times
+from meterlens.sources.tables import normalise_times, use_utc
 
 LATENESS = dt.timedelta(hours=48)
 DEDUP_DELAY = "1 hour"
@@ -33,6 +33,7 @@ DEDUP_DELAY = "1 hour"
 def read_stream(spark: SparkSession, folder: str, table: str = "readings", schema=None) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder`` (``<table>.parquet`` or ``<table>*.parquet``)."""
     glob = f"{table}*.parquet"
+    use_utc(spark)
     if schema is None:
         schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     raw = spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder)
