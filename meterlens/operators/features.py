@@ -77,32 +77,34 @@ def ewm_exprs(value: str = "energy_kwh", spans=EWM_SPANS, lookback: int = EWM_LO
 RUNNING = "_running_sum"
 
 
-def windowed(positioned: DataFrame, exprs: dict, lookback: int, value: str = "energy_kwh") -> DataFrame:
-    """Evaluate window expressions over bucketed series and keep each row once.
+def windowed(rows: DataFrame, exprs: dict, lookback: int, value: str = "energy_kwh",
+             positioned: bool = False) -> DataFrame:
+    """Evaluate window expressions over framed series (see ``series.framed``), one row each.
 
+    ``positioned`` inputs already carry ``pos`` and ``n`` and are bucketed by position.
     The running sum of ``value`` within each bucket is added first, for expressions
     (rolling means) that difference it.
     """
-    b = series.bucketed(positioned, lookback)
+    b = series.bucketed(rows, lookback) if positioned else series.framed(rows, lookback)
     running = F.sum(value).over(series.bucket_window().rowsBetween(Window.unboundedPreceding, 0))
     b = b.withColumn(RUNNING, running)
     return b.withColumns(exprs).filter(F.col("_own")).drop("_bucket", "_own", RUNNING)
 
 
 def lag_features(v: DataFrame) -> DataFrame:
-    p = series.with_positions(v.select("reading_id", "meter_id", "ts", "seq", "energy_kwh"))
+    p = v.select("reading_id", "meter_id", "ts", "seq", "energy_kwh")
     out = windowed(p, lag_exprs(), max(max(LAGS), 1 + max(DIFFS)))
     return out.select("reading_id", "meter_id", *LAG_COLUMNS, *DIFF_COLUMNS)
 
 
 def rolling_window_features(v: DataFrame) -> DataFrame:
-    p = series.with_positions(v.select("reading_id", "meter_id", "ts", "seq", "energy_kwh"))
+    p = v.select("reading_id", "meter_id", "ts", "seq", "energy_kwh")
     out = windowed(p, rolling_exprs(), max(ROLLING_MEANS + ROLLING_STDS))
     return out.select("reading_id", "meter_id", *MEAN_COLUMNS, *STD_COLUMNS)
 
 
 def ewm_features(v: DataFrame) -> DataFrame:
-    p = series.with_positions(v.select("reading_id", "meter_id", "ts", "seq", "energy_kwh"))
+    p = v.select("reading_id", "meter_id", "ts", "seq", "energy_kwh")
     out = windowed(p, ewm_exprs(), EWM_LOOKBACK)
     return out.select("reading_id", "meter_id", *EWM_COLUMNS)
 
@@ -124,10 +126,10 @@ def interaction_features(v: DataFrame) -> DataFrame:
     return out.select("reading_id", "meter_id", "temp_x_hour", "temp_x_weekend")
 
 
-def all_features(positioned: DataFrame) -> DataFrame:
-    """Every model feature for positioned readings (pos, n and energy_kwh present)."""
+def all_features(rows: DataFrame) -> DataFrame:
+    """Every model feature for readings (reading_id, meter_id, ts, seq, energy_kwh), with pos and n."""
     exprs = {**lag_exprs(), **rolling_exprs(), **ewm_exprs()}
-    out = windowed(positioned, exprs, EWM_LOOKBACK)
+    out = windowed(rows, exprs, EWM_LOOKBACK)
     return cyclical_columns(add_calendar(out, day_of_year=True))
 
 
@@ -138,9 +140,7 @@ def training_table(v: DataFrame, min_rows: int = 10) -> DataFrame:
     least ``min_rows`` of them remain, which ``n`` decides without another pass.
     """
     cols = v.select("reading_id", "meter_id", "ts", "seq", "energy_kwh")
-    p = series.with_positions(cols)
-    p = p.filter(F.col("n") - WARM_UP >= min_rows)
-    out = all_features(p).filter(F.col("pos") >= WARM_UP)
+    out = all_features(cols).filter((F.col("n") - WARM_UP >= min_rows) & (F.col("pos") >= WARM_UP))
     return out.select("reading_id", "meter_id", "ts", "energy_kwh", *FEATURES)
 
 
@@ -170,5 +170,5 @@ def features_with_history(v: DataFrame, cutoff, lookback: int = 24) -> DataFrame
         "rolling_24_mean": F.when(full, F.avg("energy_kwh").over(frame)),
         "rolling_24_std": F.when(full, F.stddev_samp("energy_kwh").over(frame)).otherwise(F.lit(0.0)),
     }
-    out = windowed(series_rows, exprs, lookback).filter(F.col("_new"))
+    out = windowed(series_rows, exprs, lookback, positioned=True).filter(F.col("_new"))
     return out.select("reading_id", "meter_id", "lag_1", "lag_24", "rolling_24_mean", "rolling_24_std")

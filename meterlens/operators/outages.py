@@ -15,8 +15,7 @@ def reading_outages(v: DataFrame, min_gap_hours: float = 6.0) -> DataFrame:
     previous reading comes from a one-row lag over the bucketed series, so a meter's
     history is never ordered in one task.
     """
-    p = series.with_positions(v.select("reading_id", "meter_id", "ts", "seq"))
-    b = series.bucketed(p, lookback=1)
+    b = series.framed(v.select("reading_id", "meter_id", "ts", "seq"), lookback=1)
     w = series.bucket_window()
     b = b.withColumns({"_prev_ts": F.lag("ts").over(w), "_prev_id": F.lag("reading_id").over(w)}).filter("_own")
     hours = (F.unix_micros("ts") - F.unix_micros("_prev_ts")) / F.lit(3_600_000_000.0)

@@ -15,6 +15,7 @@ from meterlens import jobs
 from meterlens.operators import features, isolation, resample
 from meterlens.plans import training
 from meterlens.reference_sql import reference_sql
+from meterlens.operators.series import HALO_CONF
 from meterlens.session import MATERIALIZE_CONF, fresh_folder
 
 
@@ -73,15 +74,18 @@ def test_approx_active_meters_within_five_percent(spark, sf001):
         assert got.loc[d, "readings"] == row.n
 
 
-def test_materialised_view_gives_same_results(spark, sf001):
+def test_materialised_view_and_halo_frames_give_same_results(spark, sf001):
     spark.conf.set(MATERIALIZE_CONF, "0")
+    spark.conf.set(HALO_CONF, "0")
     try:
-        for name in ("zscore_anomalies", "rolling_window_features", "summary_statistics"):
+        for name in ("zscore_anomalies", "rolling_window_features", "ewm_features", "summary_statistics",
+                     "training_table", "regression_metrics"):
             expected = run_sql(duck(sf001), reference_sql(name))
             ok, msg = frames_match(getattr(jobs, name)(spark, sf001), expected, rel=1e-7, abs_tol=1e-9)
             assert ok, f"{name}: {msg}"
     finally:
         spark.conf.unset(MATERIALIZE_CONF)
+        spark.conf.unset(HALO_CONF)
 
 
 def test_features_with_history_brute_force(spark, tiny):

@@ -98,3 +98,41 @@ def test_positions_of_a_sparse_meter(spark):
     df = spark.createDataFrame(rows, "meter_id string, reading_id long, seq long, ts timestamp, energy_kwh double")
     got = sorted((r.reading_id, r.pos, r.n) for r in series.with_positions(df).collect())
     assert got == [(1, 0, 2), (2, 1, 2)]
+
+
+@pytest.mark.parametrize("strategy", ["halo", "buckets"])
+@pytest.mark.parametrize("chunk_rows,bucket_rows", [(5, 64), (50, 64), (97, 4096), (1 << 20, 64), (3, 40)])
+def test_framed_matches_whole_series(spark, chunk_rows, bucket_rows, strategy):
+    df = _series_df(spark, {"a": 700, "b": 5, "c": 130, "d": 1})
+    got = series.framed(df, lookback=30, lookahead=11, chunk_rows=chunk_rows, bucket_rows=bucket_rows,
+                        strategy=strategy)
+    bw = series.bucket_window()
+    got = (got.withColumns({
+        "lag_30": F.lag("energy_kwh", 30).over(bw),
+        "m": F.avg("energy_kwh").over(bw.rowsBetween(-12, 11)),
+        "c": F.count("energy_kwh").over(bw.rowsBetween(-12, 11)),
+    }).filter("_own").select("reading_id", "pos", "n", "lag_30", "m", "c"))
+    w = Window.partitionBy("meter_id").orderBy("ts", "seq", "reading_id")
+    exp = df.withColumns({"pos": (F.row_number().over(w) - 1).cast("long"),
+                          "n": F.count(F.lit(1)).over(Window.partitionBy("meter_id"))})
+    pw = Window.partitionBy("meter_id").orderBy("pos")
+    exp = exp.select("reading_id", "pos", "n", F.lag("energy_kwh", 30).over(pw).alias("lag_30"),
+                     F.avg("energy_kwh").over(pw.rowsBetween(-12, 11)).alias("m"),
+                     F.count("energy_kwh").over(pw.rowsBetween(-12, 11)).alias("c"))
+    g = got.toPandas().sort_values("reading_id").reset_index(drop=True)
+    e = exp.toPandas().sort_values("reading_id").reset_index(drop=True)
+    assert len(g) == len(e) == 836
+    pd.testing.assert_frame_equal(g, e, check_exact=False, rtol=1e-12, check_dtype=False)
+
+
+@pytest.mark.parametrize("chunk_rows", [60, 1 << 20])
+def test_framed_ewm_matches_recursion(spark, chunk_rows):
+    df = _series_df(spark, {"a": 2500, "b": 3}, ties=False)
+    got = (series.framed(df, lookback=400, chunk_rows=chunk_rows, bucket_rows=512, strategy="halo")
+           .withColumn("e", series.ewm_previous("energy_kwh", 12, 400, bucket_rows=512))
+           .filter("_own").select("reading_id", "e").toPandas().set_index("reading_id").e)
+    vals = df.toPandas().sort_values(["meter_id", "ts", "seq", "reading_id"])
+    ref = vals.groupby("meter_id")["energy_kwh"].transform(lambda s: s.shift(1).ewm(span=12, adjust=False).mean())
+    ref = pd.Series(ref.to_numpy(), index=vals.reading_id.to_numpy()).loc[got.index]
+    assert (ref.isna() == got.isna()).all()
+    assert ((got - ref).abs().dropna() <= 1e-9 * (1 + ref.abs().dropna())).all()
