@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from meterlens.operators import alerts, anomalies, features, readings, resample, series, trends, usage
+from meterlens.operators import alerts, anomalies, features, readings, resample, trends, usage
 from meterlens.plans import evaluation, maintenance, splits
 from meterlens.sources import uploads
 
@@ -92,9 +92,8 @@ def test_monthly_change_with_zero_months(spark):
 
 
 def test_rolling_frames_exclude_current_row(spark):
-    p = series.with_positions(frame(spark, [1, 2, 3, 4]))
     exprs = features.rolling_exprs(means=(3,), stds=(3,))
-    out = features.windowed(p, exprs, 3).orderBy("pos").collect()
+    out = features.windowed(frame(spark, [1, 2, 3, 4]), exprs, 3).orderBy("pos").collect()
     assert [r.rolling_3_mean for r in out] == [None, None, None, 2.0]
     assert [r.rolling_3_std for r in out] == [0.0, 0.0, 0.0, 1.0]
 
