@@ -200,12 +200,6 @@ def bucket_window(key: str = KEY) -> Window:
     return Window.partitionBy(key, "_part", "_bucket").orderBy("pos")
 
 
-def frame_full(col: str, start: int, end: int, key: str = KEY) -> Column:
-    """True when the row frame [start, end] around a row lies wholly inside the series."""
-    w = bucket_window(key).rowsBetween(start, end)
-    return F.count(F.col(col)).over(w) == F.lit(end - start + 1)
-
-
 def ewm_previous(col: str, span: int, lookback: int, key: str = KEY,
                  bucket_rows: int = BUCKET_ROWS) -> Column:
     """Exponentially weighted mean of the previous values, the current value excluded.
