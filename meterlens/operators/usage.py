@@ -42,9 +42,15 @@ def monthly_usage(v: DataFrame) -> DataFrame:
     return out.select("meter_id", "month", month_name(F.col("month")).alias("month_name"), "kwh")
 
 
-def _peak(v: DataFrame, key_expr, name: str) -> DataFrame:
+def calendar_cells(v: DataFrame) -> DataFrame:
+    """Sum and count of readings per meter, hour, weekday and month (at most 2,016 cells a meter)."""
+    return v.groupBy("meter_id", F.hour("ts").alias("_h"), F.weekday("ts").alias("_d"),
+                     F.month("ts").alias("_mo")).agg(F.sum(E()).alias("_s"), F.count(F.lit(1)).alias("_c"))
+
+
+def _peak(cells: DataFrame, key: str, name: str) -> DataFrame:
     """The key value with the highest mean reading; the lowest key wins ties."""
-    means = v.groupBy("meter_id", key_expr.alias(name)).agg(F.avg(E()).alias("_m"))
+    means = cells.groupBy("meter_id", F.col(key).alias(name)).agg((F.sum("_s") / F.sum("_c")).alias("_m"))
     return means.groupBy("meter_id").agg(
         F.max_by(F.col(name), F.struct(F.col("_m"), -F.col(name))).alias(name))
 
@@ -64,9 +70,10 @@ def summary_statistics(v: DataFrame) -> DataFrame:
         F.count_distinct(F.to_date("ts")).alias("days"),
         F.avg(E()).alias("mean_kwh"), F.max(E()).alias("max_kwh"), F.min(E()).alias("min_kwh"),
         F.stddev_samp(E()).alias("std_kwh"), F.count(F.lit(1)).alias("records"))
-    peaks = (_peak(v, F.hour("ts"), "peak_hour")
-             .join(_peak(v, F.weekday("ts"), "_dow"), "meter_id")
-             .join(_peak(v, F.month("ts"), "_month"), "meter_id"))
+    cells = calendar_cells(v)
+    peaks = (_peak(cells, "_h", "peak_hour")
+             .join(_peak(cells, "_d", "_dow"), "meter_id")
+             .join(_peak(cells, "_mo", "_month"), "meter_id"))
     out = base.join(peaks, "meter_id").withColumn(
         "avg_daily_kwh", F.col("total_kwh") / F.col("days"))
     return out.select(
