@@ -196,27 +196,28 @@ LEDGER_SCHEMA = ("upload_id bigint, meter_id string, uploaded_at timestamp, drop
 
 
 def ingest_uploads(uploads: DataFrame, lines: DataFrame, store: str, ledger: str) -> DataFrame:
-    """Load uploads not yet in the ledger into the readings store, partitioned by meter.
-
-    A meter's newest upload (by uploaded_at, then upload_id) replaces the rows its
-    earlier uploads loaded; older late-processed uploads are recorded but replace
-    nothing.  The store is written before the ledger, so a run stopped in between is
-    simply redone: partitions are overwritten with the same rows and nothing doubles.
-    Returns the ledger rows of this run.
+    """Load uploads not yet in the ledger into the readings store.
+
+    The store is partitioned by (meter_id, upload_id) and keeps every loaded upload; a
+    meter's current rows are those of its newest upload (by uploaded_at, then
+    upload_id), so a newer upload replaces what earlier ones loaded, even when it
+    yields no rows, and an older upload processed late replaces nothing.  The store is
+    written before the ledger, so a run stopped in between is simply redone: the same
+    partitions are overwritten with the same rows and nothing doubles.  Returns the
+    ledger after this run; ``current_upload_rows`` reads the current rows.
     """
     spark = uploads.sparkSession
     done = spark.read.schema(LEDGER_SCHEMA).parquet(ledger) if _exists(spark, ledger) else \
         spark.createDataFrame([], LEDGER_SCHEMA)
     new = uploads.join(done.select("upload_id"), "upload_id", "left_anti")
     rows, long_counts = parse_uploads(new, lines.join(new.select("upload_id"), "upload_id", "left_semi"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("meter_id", "upload_id").parquet(store))
     newest = new.groupBy("meter_id").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("_n"))
     loaded = done.filter("replaced").groupBy("meter_id").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("_l"))
     winners = (newest.join(loaded, "meter_id", "left")
                .filter(F.col("_l").isNull() | (F.col("_n") > F.col("_l")))
                .select(F.col("_n.upload_id").alias("upload_id")))
-    to_write = rows.join(winners, "upload_id", "left_semi")
-    (to_write.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("meter_id").parquet(store))
     counts = rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
     entries = (new.select("upload_id", "meter_id", "uploaded_at")
                .join(long_counts, "upload_id", "left").join(counts, "upload_id", "left")
@@ -227,3 +228,16 @@ def ingest_uploads(uploads: DataFrame, lines: DataFrame, store: str, ledger: str
                        F.coalesce("replaced", F.lit(False)).alias("replaced")))
     entries.write.mode("append").parquet(ledger)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+
+
+def current_upload_rows(spark, store: str, ledger: str) -> DataFrame:
+    """Each meter's rows from its newest loaded upload (none if that upload had no rows)."""
+    entries = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    current = (entries.filter("replaced").groupBy("meter_id")
+               .agg(F.max(F.struct("uploaded_at", "upload_id")).alias("_c"))
+               .select(F.col("_c.upload_id").alias("upload_id")))
+    if not _exists(spark, store):
+        return spark.createDataFrame([], "upload_id bigint, meter_id string, line_no bigint, ts timestamp, "
+                                         "energy_kwh double")
+    rows = spark.read.parquet(store)
+    return rows.join(current, "upload_id", "left_semi").select("upload_id", "meter_id", "line_no", "ts", "energy_kwh")
