@@ -6,12 +6,15 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from meterlens.operators import readings as rd
-from meterlens.plans import maintenance
+from meterlens.operators.usage import hourly_rollup
+from meterlens.plans import maintenance, training
 from meterlens.session import fresh_folder
 from meterlens.sources import tables, uploads
+from meterlens.streaming import readings as streams
 
 
 def _rows(df, cols):
@@ -42,7 +45,6 @@ def test_rollup_rewrites_only_dates_with_new_readings(spark, sf001):
     before = {d: os.path.getmtime(os.path.join(data, d)) for d in os.listdir(data) if d.startswith("date=")}
     out = maintenance.update_hourly_rollup(raw, table)
     cols = ["meter_id", "date", "hour", "kwh", "readings", "max_kwh", "min_kwh"]
-    from meterlens.operators.usage import hourly_rollup
     expected = _rows(hourly_rollup(rd.valid_readings(raw)), cols)
     got = _rows(out, cols)
     assert len(got) == len(expected)
@@ -73,3 +75,44 @@ def test_upload_store_keeps_newest_upload_and_resumes(spark, sf001):
     assert set(stored.upload_id) == set(expected.upload_id)
     assert len(stored) == len(expected)
     assert pd.Series(entries.set_index("upload_id").dropped_long).ge(0).all()
+
+
+def test_validation_splits_clean_and_quarantine(spark, sf001):
+    raw = tables.readings(spark, sf001)
+    base = fresh_folder(spark, "validate")
+    status = maintenance.validate_and_split(raw, tables.meters(spark, sf001), f"{base}/clean", f"{base}/quarantine")
+    clean = spark.read.parquet(f"{base}/clean")
+    quarantine = spark.read.parquet(f"{base}/quarantine")
+    n_ids = raw.select("reading_id").distinct().count()
+    assert status.count() == n_ids == clean.count() + quarantine.count()
+    assert clean.join(quarantine, "reading_id").count() == 0
+    assert quarantine.filter(F.col("status") == "ok").count() == 0
+    assert clean.filter(F.col("ts").isNull() | F.isnan("energy_kwh") | F.col("energy_kwh").isNull()).count() == 0
+
+
+def test_load_fails_without_any_time(spark):
+    # Made-up readings whose times are all missing.
+    rows = [(1, "m", 0, None, None, 1.0, None, None, None, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, tables.READINGS_SCHEMA)
+    with pytest.raises(ValueError, match="parsable time"):
+        maintenance.load_readings(df, fresh_folder(spark, "canonical"))
+
+
+def test_forecast_needs_a_stored_model(spark):
+    with pytest.raises(training.ModelNotFound):
+        training.load_model(spark, fresh_folder(spark, "no-model"))
+
+
+def test_hourly_stream_sends_late_rows_aside(spark, sf001, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    pd.read_parquet(os.path.join(sf001, "readings.parquet")).to_parquet(src / "readings.parquet")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    hours = streams.hourly_usage(spark, str(src), out, ck)
+    v = rd.valid_readings(tables.readings(spark, sf001))
+    deadline = F.date_trunc("hour", "ts") + F.expr("INTERVAL 49 HOURS")
+    late_ids = {r.reading_id for r in v.filter(F.col("received_at") > deadline).select("reading_id").collect()}
+    got_late = {r.reading_id for r in spark.read.parquet(f"{out}/late").select("reading_id").collect()}
+    assert late_ids and got_late == late_ids
+    counted = v.filter(F.col("received_at") <= deadline).count()
+    assert hours.agg(F.sum("readings")).first()[0] == counted
