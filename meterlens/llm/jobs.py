@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm import mixing, pieces, simhash
+from meterlens.llm import language, mixing, pieces, quality, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,26 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document, and the first document of its group of near copies."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _remainder(parts: int):
+    """Share of a document in held-out tests: crc32 of its doc_id as text, modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the three quarters that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = _remainder(4) == 2
+    model = language.fit_sample(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of the two thirds that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = _remainder(3) == 1
+    model = quality.fit_sample(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
