@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm import language, mixing, pieces, quality, simhash
+from meterlens.llm import language, mixing, neighbours, pieces, quality, secrets, simhash, sketches
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_sample(docs, _table(spark, data_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets and false alarms in every document, judged by a forest trained on the clear cases."""
+    return secrets.reported(secrets.scan(_table(spark, data_dir, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def version_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraph sketches of every document and an edited version, and how alike they are."""
+    return sketches.compare(sketches.with_edits(_table(spark, data_dir, "documents")))
