@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm import language, mixing, neighbours, pieces, quality, secrets, simhash, sketches
+from meterlens.llm import language, mixing, neighbours, pieces, quality, secrets, simhash, sketches, substrings
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraph sketches of every document and an edited version, and how alike they are."""
     return sketches.compare(sketches.with_edits(_table(spark, data_dir, "documents")))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document without the passages that an earlier document has too."""
+    kept = substrings.dedup(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -78,3 +78,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1
     copies = F.col("epochs") + (F.col("passed") + F.col("size") / 2 < rest).cast("long")
     return keyed.withColumn("epochs", epochs).withColumn("copies", copies).select(
         "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def repeated(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as often as ``plan`` (a result of ``mix``) takes its document."""
+    copies = plan.where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    taken = docs.join(copies, docs["doc_id"] == copies["_id"])
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
