@@ -17,7 +17,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         later = np.zeros_like(rank)
         later[: max(0, len(rank) - reach)] = rank[reach:]
         key = rank << 32 | later
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.r_[True, key[order][1:] != key[order][:-1]]
         rank[order] = np.cumsum(new)
         if new.all():
