@@ -283,8 +283,12 @@ def _feature_table(spark, data_dir):
     return training.write_feature_table(_vm(spark, data_dir), _table(spark, data_dir, "training_table"))
 
 
-def _model_dir(spark):
-    return workspace(spark, "models", "energy")
+def _model_dir(spark, data_dir):
+    return workspace(spark, "models", store.dataset_tag(data_dir), "energy")
+
+
+def _results_dir(spark, data_dir):
+    return workspace(spark, "results", store.dataset_tag(data_dir))
 
 
 def training_table(spark, data_dir):
@@ -292,8 +296,8 @@ def training_table(spark, data_dir):
 
 
 def train_model(spark, data_dir):
-    return training.train_model(_feature_table(spark, data_dir), _model_dir(spark),
-                                results_dir=workspace(spark, "results"))
+    return training.train_model(_feature_table(spark, data_dir), _model_dir(spark, data_dir),
+                                results_dir=_results_dir(spark, data_dir))
 
 
 def _fitted(spark, data_dir, name, cuts=(0.8, 0.9)):
@@ -314,16 +318,19 @@ def fit_forest(spark, data_dir):
 
 
 def feature_importance(spark, data_dir):
-    model, meta = training.load_model(spark, _model_dir(spark))
+    """Importances in the dataset's own model, which is trained first if there is none."""
+    if not training.model_exists(spark, _model_dir(spark, data_dir)):
+        train_model(spark, data_dir)
+    model, meta = training.load_model(spark, _model_dir(spark, data_dir))
     return training.importance_table(model, meta["kind"])
 
 
 def score_readings(spark, data_dir):
-    return training.score(_feature_table(spark, data_dir), _model_dir(spark))
+    return training.score(_feature_table(spark, data_dir), _model_dir(spark, data_dir))
 
 
 def predict_future(spark, data_dir):
-    model_dir = _model_dir(spark)
+    model_dir = _model_dir(spark, data_dir)
     model, meta = training.load_model(spark, model_dir)
     return forecast.predict_future(_vm(spark, data_dir), model, meta, model_dir)
 
@@ -350,7 +357,7 @@ def forecast_daily(spark, data_dir, method: str = "holt_winters"):
         out = forecast.forecast_lookback(v).select(
             "meter_id", "date", forecast.round_half_even(F.col("predicted_kwh"), 2).alias("predicted_kwh"),
             F.lit(method).alias("method"))
-    path = workspace(spark, "results", "forecast", store.dataset_tag(data_dir))
+    path = f"{_results_dir(spark, data_dir)}/forecast"
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -469,7 +476,7 @@ def stream_hourly_alerts(spark, data_dir):
 # --- report and stored results -------------------------------------------------------
 
 def notebook_tuning(spark, data_dir):
-    return tuning.notebook_tuning(_feature_table(spark, data_dir), workspace(spark, "models", "tuned"))
+    return tuning.notebook_tuning(_feature_table(spark, data_dir), workspace(spark, "models", store.dataset_tag(data_dir), "tuned"))
 
 
 def energy_report(spark, data_dir):
@@ -477,8 +484,8 @@ def energy_report(spark, data_dir):
 
 
 def saved_results(spark, data_dir):
-    return training.saved_results(spark, workspace(spark, "results"),
-                                  workspace(spark, "results", "forecast", store.dataset_tag(data_dir)))
+    return training.saved_results(spark, _results_dir(spark, data_dir),
+                                  f"{_results_dir(spark, data_dir)}/forecast")
 
 
 # --- further usage views -------------------------------------------------------------

@@ -98,7 +98,8 @@ def validate_readings(readings: DataFrame, meters: DataFrame) -> DataFrame:
                    F.first("seq").alias("seq"), F.first("received_at").alias("received_at"),
                    F.first("energy_kwh").alias("energy_kwh")))
     known = meters.select("meter_id").distinct().withColumn("_known", F.lit(True))
-    w_time = Window.partitionBy("meter_id", "ts")
+    # Readings without a time supersede none, so each is spread out as a group of its own.
+    w_time = Window.partitionBy("meter_id", "ts", F.when(F.col("ts").isNull(), F.col("reading_id")))
     order_key = F.struct("received_at", "seq")
     per_id = per_id.withColumn("_latest", F.max(order_key).over(w_time))
     superseded = F.col("ts").isNotNull() & (order_key < F.col("_latest"))

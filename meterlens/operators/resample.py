@@ -49,12 +49,12 @@ def interpolate_gaps(df: DataFrame, columns: Sequence[str], limit: int = 6, key:
     h = F.floor(F.unix_micros("ts") / F.lit(HOUR_MICROS))
     df = df.withColumn("_h", h)
     back = Window.partitionBy(key).orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)
-    ahead = Window.partitionBy(key).orderBy("_h").rowsBetween(0, Window.unboundedFollowing)
+    ahead = Window.partitionBy(key).orderBy(F.desc("_h")).rowsBetween(Window.unboundedPreceding, 0)
     exprs = {}
     for c in columns:
         at = F.when(F.col(c).isNotNull(), F.col("_h"))
         p_val, p_at = F.last(c, ignorenulls=True).over(back), F.last(at, ignorenulls=True).over(back)
-        n_val, n_at = F.first(c, ignorenulls=True).over(ahead), F.first(at, ignorenulls=True).over(ahead)
+        n_val, n_at = F.last(c, ignorenulls=True).over(ahead), F.last(at, ignorenulls=True).over(ahead)
         step = F.col("_h") - p_at
         line = p_val + (n_val - p_val) * step / (n_at - p_at)
         filled = (F.when(F.col(c).isNotNull(), F.col(c))

@@ -5,18 +5,15 @@ The analyses count frames in rows ("the 24 previous readings"), per meter, in
 meter's whole history to one task; a feeder meter can hold a large share of all rows,
 so that task would not fit.  Every window here runs over a bounded partition instead:
 
-* ``with_positions`` numbers each meter's rows 0..n-1 without a per-meter task: rows
-  are cut into time chunks of about ``chunk_rows`` each (the width adapts to each
-  meter's density), chunk sizes are counted by a partial aggregate, a running sum over
-  the small chunk table gives each chunk's offset, and a row_number inside the
-  ``(meter_id, chunk)`` partition completes the position.
+* ``with_positions`` numbers each meter's rows 0..n-1 without a per-meter task: rows are
+  counted per meter and day by a partial aggregate, a running sum over that small table
+  gives each day's offset, and a row_number inside the ``(meter_id, day)`` partition
+  completes the position.
 * ``bucketed`` copies positioned rows into position buckets of ``bucket_rows`` and, as
   read-only halo rows, into the neighbouring bucket when they lie within ``lookback``
   rows before it (or ``lookahead`` rows after).  Frames reaching at most that far see the
   same rows as over the whole series.
-* ``framed`` does both from raw rows.  For large inputs it uses one shuffle: each chunk
-  partition receives the rows just before and after it as halo rows (taken from a small
-  per-chunk top-k), and buckets are formed inside the chunk partition.
+* ``framed`` does both from raw rows, in the same way at every size.
 
 Windows use ``bucket_window()`` and keep the ``_own`` rows.
 """
@@ -31,63 +28,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlens.operators.readings import READING_ORDER
-from meterlens.session import estimated_bytes
 
 KEY = "meter_id"
-# Inputs estimated at or above this size take the single-shuffle halo plan in ``framed``.
-HALO_CONF = "spark.meterlens.haloFramesMinBytes"
-HALO_MIN_BYTES = 256 * 1024 * 1024
-# Rows per position chunk; a chunk is sorted inside one task.
-CHUNK_ROWS = 1 << 20
+# Values of an integer order column that are numbered together; a time column goes by days.
+CHUNK_VALUES = 1 << 16
 # Rows per window bucket; halos add lookback / bucket_rows extra rows.
 BUCKET_ROWS = 4096
 
 
-def _numeric(df: DataFrame, col: str) -> Column:
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(col).cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(col)).cast("long")
-    return F.col(col).cast("long")
+def _chunk(df: DataFrame, col: str) -> Column:
+    if isinstance(df.schema[col].dataType, T.IntegralType):
+        return F.floor(F.col(col) / CHUNK_VALUES)
+    return F.to_date(col)
 
 
-def _chunked(df: DataFrame, order: Sequence[str], key: str, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Rows tagged with ``n`` and a time ``_chunk``, and the chunk table (``_cnt``, ``_off``).
-
-    A chunk spans about ``chunk_rows`` rows at the meter's average density.  The chunk
-    table has one row per chunk; ``_off`` is the number of the meter's rows in earlier
-    chunks, a running sum over that small table.
-    """
-    tagged = df.withColumn("_lead", _numeric(df, order[0]))
-    stats = tagged.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_lead").alias("_lo"), F.max("_lead").alias("_hi"))
-    # A meter with at most chunk_rows rows is one chunk (the width is capped at its span,
-    # which keeps the value within 64 bits for sparse meters).
-    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    width = F.ceil(F.least(span * F.lit(float(chunk_rows)) / F.col("n"), span))
-    stats = stats.select(key, "n", "_lo", F.greatest(F.lit(1), width).cast("long").alias("_width"))
-    tagged = (tagged.join(stats, key)
-              .withColumn("_chunk", F.floor((F.col("_lead") - F.col("_lo")) / F.col("_width")))
-              .drop("_lead", "_lo", "_width"))
-    counts = tagged.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    return tagged, chunks
-
-
-def with_positions(df: DataFrame, order: Sequence[str] = READING_ORDER, key: str = KEY,
-                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def with_positions(df: DataFrame, order: Sequence[str] = READING_ORDER, key: str = KEY) -> DataFrame:
     """Add ``pos`` (0-based rank in ``order`` within the key) and ``n`` (rows of the key).
 
-    ``order`` must be a total order within a key; its first column must be a time,
-    date or integer column, which drives the chunking.
+    ``order`` must be a total order within a key; its first column must be a time, date
+    or integer column, whose days or stretches of values are numbered one by one.
     """
-    tagged, chunks = _chunked(df, order, key, chunk_rows)
-    ranked = tagged.join(chunks.select(key, "_chunk", "_off"), [key, "_chunk"])
+    tagged = df.withColumn("_chunk", _chunk(df, order[0]))
+    counts = tagged.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_cnt"))
+    whole = Window.partitionBy(key)
+    before = whole.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "_chunk", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+                            F.sum("_cnt").over(whole).alias("n"))
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
     pos = F.col("_off") + F.row_number().over(in_chunk) - 1
-    return ranked.withColumn("pos", pos.cast("long")).drop("_chunk", "_off")
+    ranked = tagged.join(offsets, [key, "_chunk"]).withColumn("pos", pos.cast("long"))
+    return ranked.select(*df.columns, "n", "pos")
 
 
 def bucketed(df: DataFrame, lookback: int, lookahead: int = 0, key: str = KEY,
@@ -95,7 +65,7 @@ def bucketed(df: DataFrame, lookback: int, lookahead: int = 0, key: str = KEY,
     """Copy positioned rows into position buckets with halos (adds the window columns).
 
     For inputs that already carry ``pos`` (for example a series stitched from two
-    parts); ``framed`` does the same from raw rows with one shuffle fewer.
+    parts); ``framed`` does the same from raw rows.
     """
     if lookback > bucket_rows or lookahead > bucket_rows:
         raise ValueError("halo larger than a bucket")
@@ -121,78 +91,12 @@ def _sub_buckets(df: DataFrame, index: Column, own: Column, lookback: int, looka
 
 
 def framed(df: DataFrame, lookback: int, lookahead: int = 0, order: Sequence[str] = READING_ORDER,
-           key: str = KEY, chunk_rows: int = CHUNK_ROWS, bucket_rows: int = BUCKET_ROWS,
-           strategy: str = "auto") -> DataFrame:
+           key: str = KEY, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Rows ready for frames reaching ``lookback`` rows back and ``lookahead`` ahead.
 
-    Adds ``pos``, ``n``, ``_own`` (the copy to keep) and the columns of
-    ``bucket_window()``.  Two plans give the same rows:
-
-    * ``"buckets"``: number rows (``with_positions``), then regroup them into position
-      buckets (``bucketed``) - two shuffles, few stages;
-    * ``"halo"``: one shuffle of the rows, with small side computations; the cheaper plan
-      once the rows are large.
-
-    ``"auto"`` takes ``"halo"`` when Catalyst estimates the input at or above
-    ``spark.meterlens.haloFramesMinBytes`` (256 MB by default), like a size-based
-    broadcast choice.  The halo plan works as follows:
-
-    * rows are grouped by (key, time chunk) - the one shuffle;
-    * each chunk also receives, as halo rows, the ``lookback`` rows before its start and
-      the ``lookahead`` rows after its end.  They come from the last and first rows of
-      the neighbouring chunks (a top-k per chunk, limited inside each task before its
-      small shuffle), matched to the chunks that need them by position ranges;
-    * inside a chunk, rows are numbered in order and split into buckets of
-      ``bucket_rows`` with halo copies between buckets, without moving across tasks.
+    Adds ``pos``, ``n``, ``_own`` (the copy to keep) and the columns of ``bucket_window()``.
     """
-    if lookback > bucket_rows or lookahead > bucket_rows:
-        raise ValueError("halo larger than a bucket")
-    if strategy == "auto":
-        threshold = int(df.sparkSession.conf.get(HALO_CONF, str(HALO_MIN_BYTES)))
-        strategy = "halo" if estimated_bytes(df) >= threshold else "buckets"
-    if strategy == "buckets":
-        return bucketed(with_positions(df, order, key, chunk_rows), lookback, lookahead, key, bucket_rows)
-    tagged, chunks = _chunked(df, order, key, chunk_rows)
-    cols = [*df.columns, "n"]
-    info = chunks.select(key, "_chunk", "_cnt", "_off")
-    parts = [tagged.select(*cols, F.col("_chunk").alias("_target"), F.lit(0).alias("_side"))]
-    if lookback > 0:
-        last = Window.partitionBy(key, "_chunk").orderBy(*[F.desc(c) for c in order])
-        tails = (tagged.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") <= lookback)
-                 .join(info, [key, "_chunk"]).withColumn("_p", F.col("_off") + F.col("_cnt") - F.col("_r")))
-        # Chunk c needs the rows at positions [off(c) - lookback, off(c)): off(c) in (p, p + lookback].
-        tails = tails.withColumn("_k", F.explode(F.array_distinct(F.array(
-            F.floor((F.col("_p") + 1) / F.lit(lookback)), F.floor((F.col("_p") + lookback) / F.lit(lookback))))))
-        starts = info.select(key, F.col("_chunk").alias("_target"), F.col("_off").alias("_toff"),
-                             F.floor(F.col("_off") / F.lit(lookback)).alias("_k"))
-        halo = (tails.join(starts, [key, "_k"])
-                .filter((F.col("_toff") > F.col("_p")) & (F.col("_toff") <= F.col("_p") + lookback)))
-        parts.append(halo.select(*cols, "_target", F.lit(-1).alias("_side")))
-    if lookahead > 0:
-        first = Window.partitionBy(key, "_chunk").orderBy(*order)
-        heads = (tagged.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= lookahead)
-                 .join(info, [key, "_chunk"]).withColumn("_p", F.col("_off") + F.col("_r") - 1))
-        # Chunk c needs the rows at positions [end(c), end(c) + lookahead): end(c) in (p - lookahead, p].
-        heads = heads.withColumn("_k", F.explode(F.array_distinct(F.array(
-            F.floor((F.col("_p") - lookahead + 1) / F.lit(lookahead)), F.floor(F.col("_p") / F.lit(lookahead))))))
-        ends = info.select(key, F.col("_chunk").alias("_target"), (F.col("_off") + F.col("_cnt")).alias("_tend"))
-        ends = ends.withColumn("_k", F.floor(F.col("_tend") / F.lit(lookahead)))
-        halo = (heads.join(ends, [key, "_k"])
-                .filter((F.col("_tend") <= F.col("_p")) & (F.col("_p") < F.col("_tend") + lookahead)))
-        parts.append(halo.select(*cols, "_target", F.lit(1).alias("_side")))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    rows = rows.join(info.select(key, F.col("_chunk").alias("_target"), F.col("_off").alias("_toff")),
-                     [key, "_target"])
-    in_chunk = Window.partitionBy(key, "_target").orderBy(*order)
-    before = F.least(F.lit(lookback), F.col("_toff"))
-    rows = rows.withColumn("_t", F.row_number().over(in_chunk) - 1)
-    rows = rows.withColumn("pos", (F.col("_toff") - before + F.col("_t")).cast("long"))
-    rows = _sub_buckets(rows, F.col("_t"), F.col("_side") == 0, lookback, lookahead, bucket_rows)
-    start = F.col("_toff") - before + F.greatest(F.lit(0), F.col("_bucket") * F.lit(bucket_rows) - F.lit(lookback))
-    return (rows.withColumn("_part", F.col("_target")).withColumn("_start", start.cast("long"))
-            .drop("_target", "_side", "_toff", "_t"))
+    return bucketed(with_positions(df, order, key), lookback, lookahead, key, bucket_rows)
 
 
 def bucket_window(key: str = KEY) -> Window:

@@ -12,7 +12,7 @@ ha AS (SELECT * FROM (
                 ts, seq, row_number() OVER (PARTITION BY v.meter_id ORDER BY ts, seq, reading_id) AS position
          FROM v JOIN t USING (meter_id) WHERE energy_kwh > hourly_threshold) WHERE position <= 80),
 ds AS (SELECT meter_id, count(*) AS total_days, count_if(kwh > daily_threshold) AS days_over,
-              count_if(kwh > 1.3 * daily_threshold) AS days_critical FROM d JOIN t USING (meter_id) GROUP BY ALL),
+              count_if(kwh > daily_threshold AND kwh > 1.3 * daily_threshold) AS days_critical FROM d JOIN t USING (meter_id) GROUP BY ALL),
 rs AS (SELECT meter_id, count(*) AS total_readings, count_if(energy_kwh > hourly_threshold) AS hours_over
        FROM v JOIN t USING (meter_id) GROUP BY ALL),
 hc AS (SELECT meter_id, count_if(severity = 'critical') AS hours_critical FROM ha GROUP BY ALL)

@@ -62,15 +62,16 @@ def update_hourly_rollup(raw: DataFrame, table: str) -> DataFrame:
     spark = raw.sparkSession
     mark_path, data_path = f"{table}/_progress", f"{table}/data"
     v = rd.valid_readings(raw)
-    if store.exists(spark, mark_path) and store.exists(spark, data_path):
-        mark = spark.read.parquet(mark_path).first()["received_at"]
+    mark = spark.read.parquet(mark_path).first()["received_at"] if store.exists(spark, mark_path) else None
+    if mark is not None and store.exists(spark, data_path):
         fresh = raw.filter(F.col("received_at") > F.lit(mark))
         dates = rd.valid_readings(fresh).select(F.to_date("ts").alias("date")).distinct()
         v = v.join(dates, F.to_date(v["ts"]) == dates["date"], "left_semi")
     high = raw.agg(F.max("received_at").alias("received_at"))
-    store.replace_partitions(hourly_rollup(v), data_path, "date")
+    rollup = hourly_rollup(v)
+    store.replace_partitions(rollup, data_path, "date")
     high.write.mode("overwrite").parquet(mark_path)
-    return spark.read.parquet(data_path).select("meter_id", "date", "hour", "kwh", "readings", "max_kwh", "min_kwh")
+    return spark.read.schema(rollup.schema).parquet(data_path).select("meter_id", "date", "hour", "kwh", "readings", "max_kwh", "min_kwh")
 
 
 def stride_sample(v: DataFrame, max_rows: int = 150_000) -> DataFrame:

@@ -12,7 +12,8 @@ pred AS (SELECT reading_id, meter_id, ts, seq, j AS position, split, energy_kwh
          UNION ALL SELECT reading_id, meter_id, ts, seq, j, split, energy_kwh, 'mean_24', 2, mean_24 FROM s),
 t AS (SELECT actual - predicted AS r FROM pred WHERE model = 'lag_1' AND split = 'test'),
 bd AS (SELECT min(r) AS lo, max(r) AS hi, (max(r) - min(r)) / 80 AS w FROM t),
-c AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(floor((r - lo) / w) + 1, 80) END AS bin, count(*) AS cnt
-      FROM t, bd GROUP BY ALL)
+e AS (SELECT k AS bin, lo + (k - 1) * w AS lower, lo + k * w AS upper, lo, hi FROM bd, range(1, 81) s(k)),
+c AS (SELECT bin, count(*) AS cnt FROM t JOIN e ON CASE WHEN hi = lo THEN bin = 1 ELSE r >= lower AND (r < upper OR bin = 80) END
+      GROUP BY ALL)
 SELECT CAST(k AS INTEGER) AS bin, lo + (k - 1) * w AS lower, lo + k * w AS upper, coalesce(cnt, 0) AS count
 FROM bd, range(1, 81) s(k) LEFT JOIN c ON c.bin = k

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every meterlens job relies on: UTC wall-clock times, ANSI arithmetic,
 # adaptive execution (runtime broadcast choice, skew-join splitting, partition coalescing).
@@ -37,49 +37,39 @@ def build_session(master: str | None = None, app_name: str = "meterlens",
     return spark
 
 
+WORK_CONF = "spark.meterlens.workDir"
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """A folder for tables a job writes, under the cluster's shared checkpoint folder.
+    """A folder for tables a job writes, under storage that the whole cluster shares.
 
-    ``spark.checkpoint.dir`` names the shared folder; when it is unset (a local session) the
-    folder falls back to the session's warehouse location, which is shared storage on a
-    cluster as well.  The checkpoint directory of the SparkContext is set to match so
-    that ``DataFrame.checkpoint()`` writes there too.
+    ``spark.checkpoint.dir`` names the shared folder, or else ``spark.meterlens.workDir``.
+    With neither, a local session takes a folder in its warehouse; so does a cluster whose
+    warehouse is on shared storage, while a machine-local warehouse is an error there.
+    ``DataFrame.checkpoint()`` writes to the same place.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_CONF, None)
+    sc = spark.sparkContext
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+        local = warehouse.startswith("file:") or ":/" not in warehouse
+        if local and not sc.master.startswith("local["):
+            raise ValueError(f"the warehouse {warehouse} is on one machine only; name a shared folder in spark.checkpoint.dir")
         base = warehouse.rstrip("/") + "/meterlens-work"
-        spark.conf.set("spark.checkpoint.dir", base)
-    sc = spark.sparkContext
+        spark.conf.set(WORK_CONF, base)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base.rstrip("/") + "/rdd-checkpoints")
-    path = "/".join([base.rstrip("/"), *parts])
-    return path
-
-
-MATERIALIZE_CONF = "spark.meterlens.materializeMinBytes"
-MATERIALIZE_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df) -> int:
-    """Catalyst's size estimate of a DataFrame's optimised plan."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return "/".join([base.rstrip("/"), *parts])
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
-    Used where a plan would otherwise recompute the same input several times (for
-    example a de-duplicated readings view feeding counts, offsets and windows); the
-    written copy also cuts the lineage, so lost executors recompute from it.  Inputs
-    estimated below ``spark.meterlens.materializeMinBytes`` (256 MB by default) are
-    cheaper to recompute than to write, and are returned as they are.
+    For inputs that a job reads several times, such as the de-duplicated readings view
+    behind counts, offsets and windows.  The written copy also cuts the lineage, so that
+    what a lost executor held is read again rather than computed again.
     """
-    spark = df.sparkSession
-    threshold = int(spark.conf.get(MATERIALIZE_CONF, str(MATERIALIZE_MIN_BYTES)))
-    if estimated_bytes(df) < threshold:
-        return df
-    workspace(spark)
+    workspace(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -14,6 +14,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FILES_PER_PARTITION = 4
 
 
 def dataset_tag(data_dir: str) -> str:
@@ -32,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging only)."""
     jpath, fs = _fs(spark, path)
@@ -52,6 +60,9 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, stage_root:
         stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
         df.write.parquet(stage)
         source = spark.read.parquet(stage)
+    # A partition's rows meet in a few tasks, so that it gets a few files however many tasks write.
+    salt = F.pmod(F.xxhash64(*[c for c, kind in source.dtypes if not kind.startswith("map")]), F.lit(FILES_PER_PARTITION))
+    source = source.repartition(F.col(partition_col), salt)
     (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     if stage is not None:

@@ -63,7 +63,8 @@ def split_fields(line: Column, separator: Column) -> Column:
     For the space separator, leading and trailing spaces are ignored.
     """
     def extract(sep_regex: str, sep_char: str, text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(f'(?:^|{sep_regex})("[^"]*"|[^{sep_char}]*)'), 1)
+        # With a separator before the first field too, every field follows one.
+        return F.regexp_extract_all(F.concat(F.lit(sep_char), text), F.lit(f'{sep_regex}("[^"]*"|[^{sep_char}]*)'), 1)
     return (F.when(separator == ",", extract(",", ",", line))
             .when(separator == ";", extract(";", ";", line))
             .when(separator == "\t", extract("\t", "\t", line))

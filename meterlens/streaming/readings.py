@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterlens.functions.numeric import is_number
 from meterlens.operators.alerts import DAILY_CRITICAL, HOURLY_CRITICAL, settings_by_day
+from meterlens.sources import store
 from meterlens.sources.tables import normalise_times, use_utc
 
 LATENESS = dt.timedelta(hours=48)
@@ -31,13 +32,17 @@ DEDUP_DELAY = "1 hour"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str = "readings", schema=None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``<table>.parquet`` or ``<table>*.parquet``)."""
-    glob = f"{table}*.parquet"
+    """Stream the Parquet files of ``table`` in ``folder``.
+
+    The table is a folder ``<table>.parquet`` of part files, or files named ``<table>*.parquet``.
+    """
     use_utc(spark)
+    path, files = f"{folder.rstrip('/')}/{table}.parquet", {}
+    if not store.is_folder(spark, path):
+        path, files = folder, {"pathGlobFilter": f"{table}*.parquet"}
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    raw = spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder)
-    return normalise_times(raw)
+        schema = spark.read.options(**files).parquet(path).schema
+    return normalise_times(spark.readStream.schema(schema).options(**files).parquet(path))
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:
@@ -72,6 +77,11 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch")
 
 
+def _end_at(state: GroupState, deadline: pd.Timestamp) -> None:
+    """Let a state end at ``deadline``, or with the next batch if arrival time has passed that."""
+    state.setTimeoutTimestamp(max(int(deadline.value // 1_000_000), state.getCurrentWatermarkMs() + 1))
+
+
 # --- hourly usage ---------------------------------------------------------------------
 
 HOURLY_OUT = ("kind string, meter_id string, hour_start timestamp, kwh double, readings long, "
@@ -97,7 +107,7 @@ def _hourly_state(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
             late.append(pdf.loc[~ok, ["reading_id", "energy_kwh", "received_at"]])
     if counted or state.exists:
         state.update((kwh, n))
-        state.setTimeoutTimestamp(int(deadline.value // 1_000_000))
+        _end_at(state, deadline)
     if counted:
         yield pd.DataFrame({"kind": ["hour"], "meter_id": [meter], "hour_start": [hour_start], "kwh": [kwh],
                             "readings": [n], "reading_id": [None], "received_at": [None]})
@@ -150,7 +160,7 @@ def _daily_state(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iter
         counted += int(ok.sum())
     if counted or state.exists:
         state.update((kwh,))
-        state.setTimeoutTimestamp(int(deadline.value // 1_000_000))
+        _end_at(state, deadline)
 
 
 def daily_alerts(spark: SparkSession, source: str, settings: DataFrame, out: str, checkpoint: str) -> DataFrame:

@@ -30,7 +30,7 @@ def _series_df(spark, sizes, seed=7, ties=True):
 
 def test_positions_match_row_number(spark):
     df = _series_df(spark, {"a": 900, "b": 37, "hot": 3000})
-    got = series.with_positions(df, chunk_rows=50)
+    got = series.with_positions(df)
     w = Window.partitionBy("meter_id").orderBy("ts", "seq", "reading_id")
     expected = df.withColumn("pos", (F.row_number().over(w) - 1).cast("long"))
     diff = got.select("reading_id", "pos").exceptAll(expected.select("reading_id", "pos"))
@@ -42,7 +42,7 @@ def test_positions_match_row_number(spark):
 @pytest.mark.parametrize("bucket_rows", [64, 200, 4096])
 def test_bucketed_frames_match_whole_series(spark, bucket_rows):
     df = _series_df(spark, {"a": 700, "b": 5, "c": 130})
-    p = series.with_positions(df, chunk_rows=97)
+    p = series.with_positions(df)
     b = series.bucketed(p, lookback=30, lookahead=11, bucket_rows=bucket_rows)
     bw = series.bucket_window()
     got = (b.withColumns({
@@ -100,12 +100,10 @@ def test_positions_of_a_sparse_meter(spark):
     assert got == [(1, 0, 2), (2, 1, 2)]
 
 
-@pytest.mark.parametrize("strategy", ["halo", "buckets"])
-@pytest.mark.parametrize("chunk_rows,bucket_rows", [(5, 64), (50, 64), (97, 4096), (1 << 20, 64), (3, 40)])
-def test_framed_matches_whole_series(spark, chunk_rows, bucket_rows, strategy):
+@pytest.mark.parametrize("bucket_rows", [40, 64, 4096])
+def test_framed_matches_whole_series(spark, bucket_rows):
     df = _series_df(spark, {"a": 700, "b": 5, "c": 130, "d": 1})
-    got = series.framed(df, lookback=30, lookahead=11, chunk_rows=chunk_rows, bucket_rows=bucket_rows,
-                        strategy=strategy)
+    got = series.framed(df, lookback=30, lookahead=11, bucket_rows=bucket_rows)
     bw = series.bucket_window()
     got = (got.withColumns({
         "lag_30": F.lag("energy_kwh", 30).over(bw),
@@ -125,10 +123,9 @@ def test_framed_matches_whole_series(spark, chunk_rows, bucket_rows, strategy):
     pd.testing.assert_frame_equal(g, e, check_exact=False, rtol=1e-12, check_dtype=False)
 
 
-@pytest.mark.parametrize("chunk_rows", [60, 1 << 20])
-def test_framed_ewm_matches_recursion(spark, chunk_rows):
+def test_framed_ewm_matches_recursion(spark):
     df = _series_df(spark, {"a": 2500, "b": 3}, ties=False)
-    got = (series.framed(df, lookback=400, chunk_rows=chunk_rows, bucket_rows=512, strategy="halo")
+    got = (series.framed(df, lookback=400, bucket_rows=512)
            .withColumn("e", series.ewm_previous("energy_kwh", 12, 400, bucket_rows=512))
            .filter("_own").select("reading_id", "e").toPandas().set_index("reading_id").e)
     vals = df.toPandas().sort_values(["meter_id", "ts", "seq", "reading_id"])
