@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 VARIANTS = 2
 # Characters that a task segments at once; bounds its memory.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 # No piece of the model spans a line end or goes from a letter to a space mark, so that
 # these chunks can be segmented one by one.
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")

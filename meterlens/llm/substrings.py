@@ -61,8 +61,7 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": ids, "anchor": np.concatenate([np.empty(0, dtype=np.int64), *found])})
 
     every = docs.select("doc_id", "text").mapInPandas(listed, "doc_id long, anchor long")
-    shared = every.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-    shared = shared.where("first < last").select("anchor", (F.col("n") > CROWD).alias("crowded"))
+    shared = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > CROWD).alias("crowded"))
     return every.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "crowded")).alias("anchors"))
 
 
