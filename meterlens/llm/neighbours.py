@@ -60,16 +60,16 @@ def box_distance(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nda
     return (np.maximum(0, np.maximum(low - point, point - high)) ** 2).sum(axis=1)
 
 
-def best(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` rows with the largest inner product, summed in the same way for every row."""
-    rough = vectors @ query
-    if len(ids) > k:
-        edge = np.partition(rough, len(rough) - k)[len(rough) - k]
-        near = rough >= edge - 1e-9 * (1 + abs(edge))
-        ids, vectors = ids[near], vectors[near]
-    scores = (vectors * query).sum(axis=1)
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
+def best(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` rows with the largest inner product, summed in the same way for every row.
+
+    ``rough`` has the products but for rounding, and minus infinity for rows to leave out.
+    """
+    edge = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
+    near = np.flatnonzero((rough > -np.inf) & (rough >= (edge - 1e-9 * (1 + abs(edge)) if edge > -np.inf else edge)))
+    scores = (vectors[near] * query).sum(axis=1)
+    order = np.lexsort((ids[near], -scores))[:k]
+    return ids[near[order]], scores[order]
 
 
 class Space:
@@ -97,6 +97,10 @@ class Space:
         points = self.project(vectors)
         groups = leaves(points, LEAF_ROWS)
         low, high = boxes(points, groups)
+        # The rows of a leaf lie side by side.
+        rows = np.concatenate(groups)
+        ids, vectors = ids[rows], vectors[rows]
+        cuts = np.r_[0, np.cumsum([len(g) for g in groups])].tolist()
         lengths = (queries**2).sum(axis=1)
         places = queries @ self.directions[:-1]
         bound = np.partition(queries @ self.sample.T, -self.k - 1, axis=1)[:, -self.k - 1] if len(self.sample) > self.k else np.full(len(queries), -np.inf)
@@ -104,18 +108,21 @@ class Space:
         for number, query, length, place, least in zip(query_ids, queries, lengths, places, bound):
             distance = box_distance(place, low, high)
             order = np.argsort(distance)
-            seen, top = [], np.empty(0)
-            for part in range(0, len(order), 8):
+            own = np.flatnonzero(ids == number)
+            scores = np.full(len(ids), -np.inf)
+            part = 0
+            while part < len(order):
                 # The squared true distance of the k-th neighbour so far.
-                reach = self.longest + length - 2 * max(least, top[0] if len(top) == self.k else -np.inf)
-                if distance[order[part]] > self.ratio * reach:
+                if distance[order[part]] > self.ratio * (self.longest + length - 2 * least):
                     break
-                rows = np.concatenate([groups[g] for g in order[part : part + 8]])
-                rows = rows[ids[rows] != number]
-                seen.append(rows)
-                top = np.sort(np.r_[top, vectors[rows] @ query])[-self.k :]
-            rows = np.concatenate(seen) if seen else np.empty(0, dtype=np.int64)
-            found, scores = best(ids[rows], vectors[rows], query, self.k)
+                more = max(4, part)
+                for leaf in order[part : part + more].tolist():
+                    scores[cuts[leaf] : cuts[leaf + 1]] = vectors[cuts[leaf] : cuts[leaf + 1]] @ query
+                scores[own] = -np.inf
+                part += more
+                if len(scores) > self.k:
+                    least = max(least, np.partition(scores, -self.k)[-self.k])
+            found, scores = best(ids, vectors, query, scores, self.k)
             out.append(pd.DataFrame({"query_id": number, "vec_id": found, "score": scores}))
         return pd.concat(out, ignore_index=True)
 
@@ -124,7 +131,7 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.97, cell_rows: int = CELL_ROWS, seed: int = 0) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.8, cell_rows: int = CELL_ROWS, seed: int = 0) -> DataFrame:
     """The ``k`` nearest vectors found for each query, its own excepted: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding.  ``confidence`` is that of the stopping test for
