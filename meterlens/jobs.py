@@ -295,6 +295,10 @@ def training_table(spark, data_dir):
     return _feature_table(spark, data_dir).drop("position", "rows")
 
 
+def align_features(spark, data_dir):
+    return training.align_features(_feature_table(spark, data_dir))
+
+
 def train_model(spark, data_dir):
     return training.train_model(_feature_table(spark, data_dir), _model_dir(spark, data_dir),
                                 results_dir=_results_dir(spark, data_dir))

@@ -32,13 +32,17 @@ lay AS (SELECT upload_id,
                         list_position(list_transform(header_names, lambda x: contains(x, 'power')), true), 0) AS measure_idx,
                list_contains(header_names, 'global_active_power') AS day_first
         FROM n),
+c AS (SELECT upload_id, names, fields, unnest(range(1, len(names) + 1)) AS i FROM k),
+u1 AS (SELECT upload_id, min(i) AS first_number FROM c
+       WHERE names[i] NOT IN ('datetime', 'date_time', 'timestamp', 'date', 'time', 'hour', 'day_of_week', 'month', 'is_weekend')
+         AND try_cast(trim(fields[i]) AS DOUBLE) IS NOT NULL AND NOT isnan(try_cast(trim(fields[i]) AS DOUBLE)) GROUP BY ALL),
 t AS (SELECT k.upload_id, k.line_no, lay.day_first, lay.time_idx = 0 AND lay.date_idx = 0 AS no_time,
              CASE WHEN lay.time_idx > 0 THEN trim(fields[lay.time_idx])
                   WHEN lay.date_idx > 0 AND lay.clock_idx > 0 THEN concat_ws(' ', trim(fields[lay.date_idx]), trim(fields[lay.clock_idx]))
                   WHEN lay.date_idx > 0 THEN trim(fields[lay.date_idx]) END AS tt,
-             CASE WHEN lay.measure_idx > 0 THEN fields[lay.measure_idx] END AS mv,
+             CASE WHEN lay.measure_idx > 0 THEN fields[lay.measure_idx] ELSE fields[first_number] END AS mv,
              row_number() OVER (PARTITION BY k.upload_id ORDER BY k.line_no) - 1 AS kk
-      FROM k JOIN lay USING (upload_id)),
+      FROM k JOIN lay USING (upload_id) LEFT JOIN u1 USING (upload_id)),
 p AS (SELECT upload_id, line_no,
              CASE WHEN no_time THEN TIMESTAMP '2025-01-01 00:00:00' + to_hours(kk)
                   ELSE coalesce(try_strptime(tt, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M', '%Y-%m-%d']),

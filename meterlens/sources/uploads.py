@@ -19,6 +19,7 @@ BOM = "﻿"
 SEPARATORS = [(",", ","), (";", ";"), ("\t", "\t"), ("space", " +")]
 # Time column names, then the substrings that mark the energy column, in order of preference.
 TIME_NAMES = ["datetime", "date_time", "timestamp"]
+CALENDAR_NAMES = ("hour", "day_of_week", "month", "is_weekend")
 MEASURE_HINTS = ["energy", "kwh", "consumption", "usage", "power"]
 # Timestamp layouts accepted in uploads; a/b/yyyy is read day-first only in sensor exports.
 ISO_FORMATS = ["yyyy-MM-dd H:mm[:ss]", "yyyy-MM-dd'T'H:mm[:ss]", "yyyy-MM-dd"]
@@ -140,7 +141,7 @@ def layout_table(headers: DataFrame) -> DataFrame:
         i = _index_of(names, _contains(hint))
         measure_idx = F.when(measure_idx > 0, measure_idx).otherwise(i)
     return headers.select(
-        "upload_id", "separator", "n_columns",
+        "upload_id", "separator", "n_columns", "header_names",
         time_idx.cast("int").alias("time_idx"),
         F.array_position(names, "date").cast("int").alias("date_idx"),
         F.array_position(names, "time").cast("int").alias("clock_idx"),
@@ -159,6 +160,14 @@ def _field(idx: Column) -> Column:
     return F.when(idx > 0, F.try_element_at(F.col("fields"), idx))
 
 
+def first_number_column(lines: DataFrame) -> DataFrame:
+    """Per upload, the first column that holds a number and tells no time (``_first_number``, from 1)."""
+    cells = lines.select("upload_id", "header_names", F.posexplode("fields").alias("_i", "_cell"))
+    other = ~F.element_at("header_names", F.col("_i") + 1).isin(*TIME_NAMES, "date", "time", *CALENDAR_NAMES)
+    return (cells.filter(other & text_to_double(F.col("_cell")).isNotNull())
+            .groupBy("upload_id").agg((F.min("_i") + 1).alias("_first_number")))
+
+
 def parse_uploads(uploads: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Canonical rows (upload_id, meter_id, line_no, ts, energy_kwh) of every upload, and per
     upload the count of over-long lines it dropped (``dropped_long``)."""
@@ -168,6 +177,8 @@ def parse_uploads(uploads: DataFrame, lines: DataFrame) -> tuple[DataFrame, Data
     long_counts = d.groupBy("upload_id").agg(F.count_if(F.col("n_fields") > F.col("n_columns")).alias("dropped_long"))
     kept = d.filter(F.col("n_fields") <= F.col("n_columns")).withColumn("fields", unquote(F.col("_raw")))
     kept = kept.select("upload_id", "line_no", "fields").join(layout, "upload_id")
+    unnamed = first_number_column(kept.filter("measure_idx = 0"))
+    kept = kept.join(unnamed, "upload_id", "left").withColumn("measure_idx", F.coalesce("_first_number", "measure_idx"))
     joined_time = F.concat_ws(" ", F.trim(_field(F.col("date_idx"))), F.trim(_field(F.col("clock_idx"))))
     text_time = (F.when(F.col("time_idx") > 0, F.trim(_field(F.col("time_idx"))))
                  .when((F.col("date_idx") > 0) & (F.col("clock_idx") > 0), joined_time)

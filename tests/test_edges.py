@@ -129,3 +129,21 @@ def test_report_has_all_sections_and_figures(spark, tiny):
     assert {("summary", "Peak month"), ("trend", "Overall direction"), ("alerts", "Days over the threshold")} <= labels
     sections = {r.section for r in jobs.model_evaluation(spark, tiny).select("section").distinct().collect()}
     assert sections == {"metrics", "overfit", "best", "residuals", "histogram", "sample"}
+
+
+def test_features_follow_the_given_list(spark, tiny):
+    table = jobs._feature_table(spark, tiny)
+    whole = training.align_features(table)
+    assert whole.columns == ["reading_id", *training.SAVED_FEATURES]
+    some = training.align_features(table, ("lag_1", "unknown", "hour"))
+    assert some.columns == ["reading_id", "lag_1", "unknown", "hour"]
+    assert some.where("unknown <> 0").count() == 0
+    assert some.drop("unknown").exceptAll(whole.select("reading_id", "lag_1", "hour")).count() == 0
+
+
+def test_an_upload_without_a_known_measure_uses_its_first_number(spark):
+    """Made-up upload: one column of words, one of numbers."""
+    lines = spark.createDataFrame([(1, n, line) for n, line in enumerate(["date,note,reading", "2025-01-02,x,1.5", "2025-01-03,y,?", "2025-01-04,z,2"], 1)], "upload_id long, line_no long, line string")
+    ups = spark.createDataFrame([(1, "m", "a.csv", START, 9)], "upload_id long, meter_id string, file_name string, uploaded_at timestamp, byte_size long")
+    rows = uploads.parse_uploads(ups, lines)[0].orderBy("line_no").collect()
+    assert [(r.line_no, r.energy_kwh) for r in rows] == [(2, 1.5), (4, 2.0)]
