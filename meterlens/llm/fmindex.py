@@ -60,12 +60,21 @@ class FMIndex:
         self.begins = self.tree.count(np.arange(len(self.alphabet)), none)
         self.first = np.searchsorted(symbols[self.suffixes], np.arange(len(self.alphabet)))
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Interval of suffixes that begin with each row of ``patterns``; all of its numbers must be in the text."""
+    def search(self, patterns: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """Interval of suffixes that begin with each row of ``patterns``; all of its numbers must be in the text.
+
+        A pattern that occurs fewer than ``least`` times has an empty interval; its search
+        stops as soon as that is clear.
+        """
         low = np.zeros(len(patterns), dtype=np.int64)
         high = np.full(len(patterns), len(self.suffixes), dtype=np.int64)
+        going = np.arange(len(patterns))
         for column in patterns.T[::-1]:
-            symbols = np.searchsorted(self.alphabet, column)
+            symbols = np.searchsorted(self.alphabet, column[going])
             shift = self.first[symbols] - self.begins[symbols]
-            low, high = self.tree.count(symbols, low) + shift, self.tree.count(symbols, high) + shift
+            low[going] = self.tree.count(symbols, low[going]) + shift
+            high[going] = self.tree.count(symbols, high[going]) + shift
+            often = high[going] - low[going] >= least
+            high[going[~often]] = low[going[~often]]
+            going = going[often]
         return low, high

@@ -140,6 +140,14 @@ def test_index_finds_every_occurrence():
     index = fmindex.FMIndex(np.r_[text, 0])
     for low, high, pattern in zip(*index.search(patterns), patterns):
         assert sorted(index.suffixes[low:high]) == [i for i in range(497) if (text[i : i + 4] == pattern).all()]
+    for low, high, all_low, all_high in zip(*index.search(patterns, least=3), *index.search(patterns)):
+        assert (low, high) == (all_low, all_high) if all_high - all_low >= 3 else low == high
+
+
+def test_word_codes_tell_words_apart():
+    for text in (None, "", " \t", "a", "  b a\x0bb ", "é ü\u00a0x \u2003 é", "ab " * 700_000, "x" * 3_000_000 + " x y x"):
+        words, codes = (text or "").encode().split(), substrings.word_codes(text).tolist()
+        assert len(words) == len(codes) and len(set(zip(words, codes))) == len(set(words)) == len(set(codes))
 
 
 def test_sketches_recover_all_differences(docs, empty, texts):
