@@ -84,7 +84,7 @@ def anchors(codes: np.ndarray) -> np.ndarray:
 
 
 def shared_anchors(docs: DataFrame) -> DataFrame:
-    """Anchors of each document that others have too: doc_id, anchors (array of anchor and crowded)."""
+    """Anchors of each document that others have too: doc_id, anchors, crowds (those that very many have)."""
     def listed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in parts:
             found = [np.unique(anchors(word_codes(text))) for text in rows["text"]]
@@ -94,7 +94,9 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
     # Texts are hashed twice, which takes less than writing all anchors down.
     every = docs.select("doc_id", "text").mapInPandas(listed, "doc_id long, anchor long")
     shared = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > CROWD).alias("crowded"))
-    return every.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "crowded")).alias("anchors"))
+    return every.join(shared, "anchor").groupBy("doc_id").agg(
+        F.collect_set(F.when(~F.col("crowded"), F.col("anchor"))).alias("anchors"),
+        F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowds"))
 
 
 def stretches(docs: DataFrame, shards: int, crowded: bool) -> DataFrame:
@@ -121,8 +123,7 @@ def stretches(docs: DataFrame, shards: int, crowded: bool) -> DataFrame:
                     out.append((int(found[a]) % shards, doc_id, a, short[a:b].tobytes()))
             yield pd.DataFrame(out, columns=["shard", "doc_id", "start", "words"])
 
-    wanted = F.transform(F.filter("anchors", lambda a: a["crowded"] == crowded), lambda a: a["anchor"])
-    chosen = docs.select("doc_id", "text", wanted.alias("anchors")).where(F.size("anchors") > 0)
+    chosen = docs.select("doc_id", "text", F.col("crowds" if crowded else "anchors").alias("anchors")).where(F.size("anchors") > 0)
     return chosen.mapInPandas(cut, "shard long, doc_id long, start long, words binary")
 
 
@@ -164,10 +165,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     workspace(docs.sparkSession)
     result = "doc_id long, start long, stop long"
     wanted = shared_anchors(docs).checkpoint()
-    total = wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0
-    marked = docs.select("doc_id", "text").join(wanted, "doc_id")
+    total = wanted.agg(F.sum(F.size("anchors") + F.size("crowds"))).first()[0] or 0
+    marked = docs.select("doc_id", "text").join(wanted.where(F.size("anchors") > 0).select("doc_id", "anchors"), "doc_id")
     found = stretches(marked, max(1, -(-total // SHARD_STRETCHES)), False).groupBy("shard").applyInPandas(repeats, result)
-    crowd = wanted.where(F.exists("anchors", lambda a: a["crowded"]))
+    crowd = wanted.where(F.size("crowds") > 0).select("doc_id", "crowds")
     windows = stretches(docs.select("doc_id", "text").join(crowd, "doc_id"), 1, True).select("doc_id", "start", "words")
     first = windows.groupBy("words").agg(F.min("doc_id").alias("first"))
     counted = windows.join(first, "words").where("first < doc_id").select("doc_id", "start", (F.col("start") + WINDOW).alias("stop"))
