@@ -36,8 +36,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return pieces.encode_documents(docs, pieces.Pieces.load(pieces.default_model()))
+    """Token ids of every document; copies of one document are segmented each in its own way."""
+    return pieces.encode_documents(docs, pieces.Pieces.load(pieces.default_model()), key=F.xxhash64("doc_id", "copy"))
 
 
 STAGES = [

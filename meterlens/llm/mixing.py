@@ -81,7 +81,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1
 
 
 def repeated(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as ``plan`` (a result of ``mix``) takes its document."""
+    """The rows of ``docs``, each as often as ``plan`` (a result of ``mix``) takes its document.
+
+    The added column ``copy`` numbers the copies of a row from 1.
+    """
     copies = plan.where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
     taken = docs.join(copies, docs["doc_id"] == copies["_id"])
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    return taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))

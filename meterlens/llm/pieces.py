@@ -1,14 +1,14 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 ``encode`` segments text with the merges of a SentencePiece BPE model.  Candidate merges
-wait in an agenda ordered by merge priority; when one is taken from it, a keyed hash of
-the seed and the candidate decides whether the merge is skipped.  The result is one of
+wait in an agenda ordered by merge priority; when one is taken from it, a keyed hash
+decides whether the merge is skipped.  The result is one of
 many valid segmentations, which decodes to the same text.  With ``dropout=0`` the
 segmentation is the model's own.
 
 The hash depends on the seed, the row key and the place in the text, so reruns and
-retried tasks give the same tokens.  Each occurrence of a word draws one of ``VARIANTS``
-segmentations, so that a task segments each distinct word of a block a few times only.
+retried tasks give the same tokens, while each occurrence of a word draws merges to skip
+of its own.  Occurrences of a word that skip the same ones are segmented once in a block.
 
 Defined results: null text gives null ids, empty text gives no ids, a null key counts as
 0, and a text may be of any length.  A literal U+2581 (the model's mark for a space) is
@@ -30,9 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-VARIANTS = 2
 # Characters that a task segments at once; bounds its memory.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 # No piece of the model spans a line end or goes from a letter to a space mark, so that
 # these chunks can be segmented one by one.
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
@@ -40,13 +39,33 @@ CHUNK = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 LONG = 200
 NONE = np.iinfo(np.int64).max
 PLACE = (1 << 31) - 1
+WORD = (1 << 32) - 1
 
 
-def drawn(key, candidate):
-    """A hash of a chunk's key and a candidate merge, from 0 to 2**32 - 1; for numbers and arrays."""
-    h = (key + candidate * 0x9E3779B1) % (1 << 32)
-    h = (h ^ h >> 15) * 0x2C1B3C6D % (1 << 32)
-    return (h ^ h >> 13) * 0x297A2D39 % (1 << 32)
+def drawn(key, turn):
+    """A hash of a key and a turn, from 0 to 2**32 - 1; for numbers and arrays of uint32."""
+    h = (key + (turn * 0x9E3779B1 & WORD)) & WORD
+    h = (h ^ h >> 16) * 0x21F0AAAD & WORD
+    h = (h ^ h >> 15) * 0x735A2D97 & WORD
+    return h ^ h >> 15
+
+
+def skips(keys: np.ndarray, merges: np.ndarray, limit: int) -> np.ndarray:
+    """The turns in which chunks skip a merge, as bits; all bits set where 63 turns are too few.
+
+    ``merges`` is the number of merges that a chunk can take at most.  Turns after the last
+    of them don't count, so chunks of the same text and bits are segmented alike.
+    """
+    found, at, left = np.zeros(len(keys), dtype=np.uint64), np.flatnonzero(merges > 0), merges[merges > 0]
+    keys = keys[at]
+    for turn in range(63):
+        skipped = drawn(keys, turn) < limit
+        found[at[skipped]] |= np.uint64(1 << turn)
+        left = left - ~skipped
+        going = left > 0
+        at, left, keys = at[going], left[going], keys[going]
+    found[at] = np.iinfo(np.uint64).max
+    return found
 
 
 @dataclass(frozen=True)
@@ -99,7 +118,7 @@ class Merger:
     def segment(self, chunks: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all chunks in a row, and the number of ids of each chunk.
 
-        ``keys`` holds the hash key of each chunk, below 2**31.  In every turn the best
+        ``keys`` holds the hash key of each chunk, as uint32.  In every turn the best
         candidate leaves each chunk's agenda and is merged, or dropped for good if the
         hash says so.  Of candidates with the same rank the leftmost comes first.
         """
@@ -117,20 +136,22 @@ class Merger:
         def renew(left: np.ndarray, right: np.ndarray) -> None:
             same = right < len(place)
             same[same] = owner[left[same]] == owner[right[same]]
-            left, right = place[left[same]], place[right[same]]
-            agenda[np.searchsorted(place, left)] = self.candidates(result[left], result[right], left)
+            left, right = left[same], right[same]
+            agenda[left] = self.candidates(result[place[left]], result[place[right]], place[left])
 
         renew(np.arange(len(place)), np.arange(1, len(place) + 1))
+        turn = -1
         while len(place):
+            turn += 1
             starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
             best = np.minimum.reduceat(agenda, starts)
             going = best < NONE
             kept = np.repeat(going, np.diff(np.r_[starts, len(place)]))
-            best, begin = best[going], place[starts[going]]
+            best = best[going]
             first = np.searchsorted(place, best & PLACE)
             agenda[first] = NONE
             if limit:
-                taken = drawn(keys[owner[first]], (best >> 31) * LONG + place[first] - begin) >= limit
+                taken = drawn(keys[owner[first]], turn) >= limit
                 best, first = best[taken], first[taken]
             result[place[first]] = self.by_rank[best >> 31]
             result[place[first + 1]] = -2
@@ -160,10 +181,14 @@ class Merger:
 
         agenda = [e for i in range(n - 1) for e in entry(i, i + 1)]
         heapify(agenda)
+        turn = -1
         while agenda:
             rank, left, a, b = heappop(agenda)
             right = after[left]
-            if right >= n or (parts[left], parts[right]) != (a, b) or drawn(key, rank * LONG + left) < limit:
+            if right >= n or (parts[left], parts[right]) != (a, b):
+                continue
+            turn += 1
+            if drawn(key, turn) < limit:
                 continue
             parts[left], parts[right] = int(self.by_rank[rank]), -2
             after[left] = following = after[right]
@@ -196,34 +221,47 @@ def encode(text: Column, key: Column, vocabulary: Pieces, dropout: float = 0.1,
     """Piece ids of ``text`` (array of int), with merges skipped at the rate ``dropout``."""
     if not 0 <= dropout < 1:
         raise ValueError("dropout must be at least 0 and below 1")
-    variants = VARIANTS if dropout else 1
+    limit = int(dropout * (1 << 32))
+    mark = [vocabulary.first_byte + b for b in SPACE.encode()]
 
     def segmented(texts: list[str | None], keys: list[int]) -> Iterator[np.ndarray | None]:
-        known: list[dict[str, int]] = [{} for _ in range(variants)]
-        rows, count = [], 0
-        for text, key in zip(texts, keys):
+        known: dict[str | None, int] = {}
+        rows = []
+        for text in texts:
             first, *others = (part.replace(" ", SPACE) for part in (text or "").split(SPACE))
             chunks = CHUNK.findall(SPACE + first if text else "")
             for part in others:
                 chunks += [None, *CHUNK.findall(part)]  # None: a space mark of the text itself
-            numbers = np.empty(len(chunks), dtype=np.int64)
-            for v in range(variants):
-                own = known[(key + v) % variants]
-                numbers[v::variants] = [own.setdefault(c, len(own)) for c in chunks[v::variants]]
-            rows.append(numbers)
-        sizes = [len(own) for own in known]
-        distinct = ["" if c is None else c for own in known for c in own]
-        keys_of = np.repeat([drawn(seed * variants + v, 1) >> 1 for v in range(variants)], sizes)
-        ids, width = merger(vocabulary).segment(distinct, keys_of, dropout)
+            rows.append(np.array([known.setdefault(c, len(known)) for c in chunks], dtype=np.int64))
+        distinct = ["" if c is None else c for c in known]
+        numbers, counts = np.concatenate(rows), [len(r) for r in rows]
+        own = np.zeros(len(distinct), dtype=np.uint32)
+        if limit and len(numbers):
+            row_keys = [drawn(drawn(drawn(seed & WORD, key & WORD), key >> 32 & WORD), seed >> 32 & WORD) for key in keys]
+            places = np.concatenate([np.arange(n, dtype=np.uint32) for n in counts])
+            own = drawn(np.repeat(np.array(row_keys, dtype=np.uint32), counts), places)
+            merges = np.fromiter(map(len, distinct), dtype=np.int64, count=len(distinct)) - 1
+            skipped = skips(own, merges[numbers], limit)
+            # Chunks that skip nothing need no sorting; those with too many turns stay apart by their place.
+            several = np.flatnonzero(skipped)
+            apart = np.where(skipped[several] == np.iinfo(np.uint64).max, several + 1, 0)
+            order = np.lexsort((apart, skipped[several], numbers[several]))
+            several, apart = several[order], apart[order]
+            new = np.ones(len(several), dtype=bool)
+            new[1:] = (np.diff(numbers[several]) != 0) | (np.diff(skipped[several]) != 0) | (np.diff(apart) != 0)
+            plain = np.flatnonzero(skipped == 0)
+            used, first_of, plain_numbers = np.unique(numbers[plain], return_index=True, return_inverse=True)
+            chosen = np.r_[plain[first_of], several[new]]
+            distinct = [distinct[i] for i in numbers[chosen].tolist()]
+            own = own[chosen]
+            numbers[plain] = plain_numbers
+            numbers[several] = len(used) + np.cumsum(new) - 1
+        ids, width = merger(vocabulary).segment(distinct, own, dropout)
         starts = np.cumsum(width) - width
-        first_of = np.cumsum(sizes) - sizes
-        mark = [vocabulary.first_byte + b for b in SPACE.encode()]
-        for text, key, numbers in zip(texts, keys, rows):
+        for text, numbers in zip(texts, np.split(numbers, np.cumsum(counts)[:-1])):
             if text is None:
                 yield None
                 continue
-            for v in range(variants):
-                numbers[v::variants] += first_of[(key + v) % variants]
             lengths = width[numbers]
             before = np.cumsum(lengths) - lengths
             found = ids[np.arange(lengths.sum()) + np.repeat(starts[numbers] - before, lengths)]
@@ -251,9 +289,13 @@ def decode(ids: Column, vocabulary: Pieces) -> Column:
     return F.pandas_udf(texts, "string")(ids)
 
 
-def encode_documents(docs: DataFrame, vocabulary: Pieces, dropout: float = 0.1, seed: int = 0) -> DataFrame:
-    """Token ids of every document: doc_id, n_tokens, token_ids, and whether they decode to its text."""
-    coded = docs.select("doc_id", "text", encode(F.col("text"), F.col("doc_id"), vocabulary, dropout, seed).alias("token_ids"))
+def encode_documents(docs: DataFrame, vocabulary: Pieces, dropout: float = 0.1, seed: int = 0, key: Column | None = None) -> DataFrame:
+    """Token ids of every document: doc_id, n_tokens, token_ids, and whether they decode to its text.
+
+    ``key`` tells rows apart whose merges are drawn on their own; it is the doc_id by default.
+    """
+    key = F.col("doc_id") if key is None else key
+    coded = docs.select("doc_id", "text", encode(F.col("text"), key, vocabulary, dropout, seed).alias("token_ids"))
     return coded.select(
         "doc_id",
         F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"),

@@ -53,6 +53,31 @@ def test_pieces_decode_to_the_text_and_vary(docs, empty, texts):
         assert row.token_ids == model.encode(text)
 
 
+def test_each_occurrence_and_copy_is_segmented_on_its_own(spark):
+    vocabulary = pieces.Pieces.load(pieces.default_model())
+    table = spark.createDataFrame([(i, "information " * 500) for i in range(4)], "doc_id long, text string")
+    plan = table.select("doc_id", F.lit(2).alias("copies"))
+    copies = mixing.repeated(table, plan)
+    rows = pieces.encode_documents(copies, vocabulary, 0.3, 1, F.xxhash64("doc_id", "copy")).collect()
+    assert len(rows) == 8 == len({tuple(r.token_ids) for r in rows}) and all(r.lossless for r in rows)
+    words = "".join("|" * vocabulary.pieces[i].startswith("▁") + vocabulary.pieces[i] + " " for r in rows for i in r.token_ids).split("|")
+    assert len(set(words)) > 20
+
+
+def test_merges_are_skipped_at_the_given_rate():
+    """Occurrences that share a segmentation skip the same merges as they would on their own."""
+    vocabulary = pieces.Pieces.load(pieces.default_model())
+    keys = pieces.drawn(np.arange(20_000, dtype=np.uint32), 7)
+    limit = int(0.1 * (1 << 32))
+    skipped = pieces.skips(keys, np.full(len(keys), 6), limit)
+    assert (skipped == 0).mean() == pytest.approx(0.9**6, abs=0.02)
+    ids, width = pieces.merger(vocabulary).segment(["▁meters"] * len(keys), keys, 0.1)
+    found = {}
+    for bits, part in zip(skipped.tolist(), np.split(ids, np.cumsum(width)[:-1])):
+        found.setdefault(bits, set()).add(tuple(part.tolist()))
+    assert all(len(parts) == 1 for parts in found.values())
+
+
 def plain_fingerprint(text):
     xxhash = pytest.importorskip("xxhash")
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
