@@ -1,14 +1,16 @@
 """Secret scans: wide candidate search, then a random forest that removes false alarms.
 
-A candidate is a run of 12 or more key-like characters with a digit in it.  The forest
-judges it by its length, its changes between kinds of characters, how much of it
-dictionary words cover, its path and address marks, and the words around it.  It is
+A candidate is any value given to a credential's name, the password in a URL, or a run of
+12 or more key-like characters with a digit in it.  The first two are secrets.  The forest
+judges the others by their length, their changes between kinds of characters, how much of them
+dictionary words cover, their path and address marks, and the words around them.  It is
 trained on labelled findings: a caller's own, or the clear cases that ``rule_labels``
 finds in the corpus, from which it learns to decide the unclear ones.
 
 Everything runs as DataFrame functions and Spark's own forest.  Defined results: null and
-empty texts have no findings; a value that a text repeats is one finding; documents whose
-rows repeat are reported once for each row.
+empty texts have no findings; a value that a text repeats is a finding at each place, judged by
+the words around it there; bare ``null``, ``none``, ``true`` and ``false`` are no values;
+documents whose rows repeat are reported once for each row.
 """
 
 from __future__ import annotations
@@ -20,7 +22,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN = r"A-Za-z0-9+/_.@:\-"
-CANDIDATE = rf"(?<![{RUN}])(?=[A-Za-z+/_.@:\-]*+\d)[{RUN}]{{12,}}+={{0,2}}"
+NAME = r"(?i:token|secret(?:[_ -]?key)?|passw(?:or)?d|passphrase|pwd|(?:api|access|private)[_ -]?key|credentials?|auth)"
+# What stands before a value that is given to a credential's name, but for a quote.
+GIVEN = rf"{NAME}[\"']?[ \t]{{0,8}}[:=]{{1,2}}>?[ \t]{{0,8}}"
+LOGIN = r"://[^\s/:@\"']{0,64}:"
+CANDIDATE = "|".join((
+    r"(?<=[\s\"':=>])(?<=[:=>][ \t]{0,8}[\"']?)(?:" + "|".join((
+        rf"(?<={GIVEN}\")(?:[^\"\\\n]++|\\.){{1,200}}+(?=\")",
+        rf"(?<={GIVEN}')(?:[^'\\\n]++|\\.){{1,200}}+(?=')",
+        # Without quotes a value ends before the next parameter of an address and before closing marks.
+        rf"(?<={GIVEN}[\"']?)(?![:=]|(?:null|none|true|false)(?![^\s,;)}}\]]))"
+        r"[^\s\"'&]+(?:&(?!\w+=)[^\s\"'&]*){0,50}(?<![,;.)}\]])",
+    )) + ")",
+    rf"(?<=:)(?<={LOGIN})[^\s/\"']+(?=@)",
+    rf"(?<![{RUN}])(?=[A-Za-z+/_.@:\-]*+\d)(?=[{RUN}]{{12}})(?![{RUN}]*?(?:{LOGIN}[^\s/\"']+@|{NAME}:[^\s/]))[{RUN}]{{12,}}+={{0,2}}",
+))
 # Words that are common in addresses, file names and sample values.
 DICTIONARY = (
     "account", "admin", "api", "app", "archive", "backup", "build", "cache", "client", "com", "config", "data",
@@ -35,13 +51,26 @@ FEATURES = ("length", "changes", "letters", "capitals", "variety", "covered", "m
 SAMPLE_ROWS = 20_000
 
 
+def cut(text: Column) -> Column:
+    """A text cut at its candidates: an array of ``plain`` text and the candidate ``value`` after it, null at the end."""
+    values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    return F.zip_with(F.split(text, CANDIDATE), values, lambda plain, value: F.struct(plain.alias("plain"), value.alias("value")))
+
+
 def find(docs: DataFrame) -> DataFrame:
-    """Candidates of every text: doc_id, start (from 1), value, before and after (the text around it)."""
-    values = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-    at = F.transform(values, lambda v: F.struct(v.alias("value"), F.position(v, "text").alias("start")))
+    """Candidates of every text: doc_id, number (from 0), start (from 1), value, before and after (the text around it)."""
+    def placed(done: Column, piece: Column) -> Column:
+        start = done["next"] + F.length(piece["plain"])
+        found = F.struct(F.size(done["found"]).alias("number"), start.alias("start"), piece["value"].alias("value"))
+        return F.struct(
+            (start + F.coalesce(F.length(piece["value"]), F.lit(0))).alias("next"),
+            F.when(piece["value"].isNull(), done["found"]).otherwise(F.array_append(done["found"], found)).alias("found"))
+
+    none = F.struct(F.lit(1).alias("next"), F.array().cast("array<struct<number:int,start:int,value:string>>").alias("found"))
+    at = F.aggregate(cut(F.col("text")), none, placed, lambda done: done["found"])
     around = F.transform(at, lambda c: F.struct(
-        c["start"].alias("start"), c["value"].alias("value"),
-        F.substr("text", F.greatest(F.lit(1), c["start"] - 24), F.least(F.lit(24), c["start"] - 1)).alias("before"),
+        c["number"].alias("number"), c["start"].alias("start"), c["value"].alias("value"),
+        F.substr("text", F.greatest(F.lit(1), c["start"] - 80), F.least(F.lit(80), c["start"] - 1)).alias("before"),
         F.substr("text", c["start"] + F.length(c["value"]), F.lit(12)).alias("after")))
     return docs.select("doc_id", F.inline(around))
 
@@ -50,7 +79,7 @@ def described(findings: DataFrame) -> DataFrame:
     """Add the columns of ``FEATURES``, computed from value, before and after."""
     value, size = F.col("value"), F.length("value")
     count = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
-    named = F.regexp_count("before", F.lit(CREDENTIAL)) > 0
+    named = F.regexp_count(F.right("before", F.lit(24)), F.lit(CREDENTIAL)) > 0
     columns = {
         "length": size,
         "changes": count(r"(?<=\d)\D|(?<=\D)\d|(?<=[a-z])[A-Z]"),
@@ -69,13 +98,15 @@ def described(findings: DataFrame) -> DataFrame:
 def rule_labels(findings: DataFrame) -> DataFrame:
     """Add ``label`` where a finding is clear: 1 for a secret, 0 for a false alarm, else null.
 
-    Clear secrets are cloud access keys and random values given to a credential's name; clear
-    false alarms are numbers, dates, network and mail addresses and paths.
+    Clear secrets are cloud access keys, values given to a credential's name and passwords in
+    URLs; clear false alarms are numbers, dates, network and mail addresses and paths, unless a
+    part of them is long enough for a key.
     """
     value = F.col("value")
-    random = value.rlike(r"^[A-Za-z0-9+/_\-]{16,}=*$") & value.rlike("[A-Za-z]")
-    secret = value.rlike("^AKIA[A-Z0-9]{16}$") | (random & F.col("before").rlike(CREDENTIAL + r"\s*[=:]\s*[\"']?$"))
-    harmless = value.rlike(r"^[\d.:/+\-]+$") | value.rlike(r"@.*\.|^\w+:/|/.*/")
+    given = F.col("before").rlike(GIVEN + r"[\"']?$") | (F.col("before").rlike(LOGIN + "$") & F.col("after").startswith("@"))
+    secret = value.rlike("^AKIA[A-Z0-9]{16}$") | given
+    address = value.rlike(r"^[\w.+\-]+@[\w\-]+\.[\w.\-]+:?$|^\w+:/|/.*/") & ~value.rlike(r"(?=[A-Za-z]*\d)[A-Za-z0-9]{20}")
+    harmless = value.rlike(r"^[\d.:/+\-]+$") | address
     return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0))
 
 
@@ -94,14 +125,15 @@ def train(findings: DataFrame, rows: int = SAMPLE_ROWS, seed: int = 0) -> Random
 
 
 def judged(findings: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """Add ``score``, the share of the forest that takes a finding for a secret.
+    """Add ``score``: 1 and 0 for clear cases, else the share of the forest that takes a finding for a secret.
 
     Without a forest the clear cases score 1 and 0, and the others 0.5.
     """
     if forest is None:
         return rule_labels(findings).withColumn("score", F.coalesce("label", F.lit(0.5))).drop("label")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(described(findings))
-    return forest.transform(vectors).select(*findings.columns, vector_to_array("probability")[1].alias("score"))
+    scored = rule_labels(forest.transform(vectors))
+    return scored.select(*findings.columns, F.coalesce("label", vector_to_array("probability")[1]).alias("score"))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -112,11 +144,13 @@ def scan(docs: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame, least: float = 0.5, mark: str = "[secret]") -> DataFrame:
     """``docs`` with ``mark`` in place of every secret; all other text and columns stay as they are."""
-    secrets = scan(docs).where(F.col("score") >= least).groupBy("doc_id").agg(F.collect_set("value").alias("values"))
-    longest = lambda a, b: F.length(b) - F.length(a)
-    secrets = secrets.select(F.col("doc_id").alias("_id"), F.array_sort("values", longest).alias("_values"))
-    clean = F.when(F.col("_values").isNull(), F.col("text")).otherwise(F.aggregate("_values", F.col("text"), lambda t, v: F.replace(t, v, F.lit(mark))))
-    return docs.join(secrets, docs["doc_id"] == secrets["_id"], "left").withColumn("text", clean).select(*docs.columns)
+    # Rows without an id, or with the id of another text, are told apart by their text.
+    key = F.concat_ws(" ", "doc_id", F.sha2("text", 256))
+    secrets = scan(docs.select(key.alias("doc_id"), "text")).where(F.col("score") >= least)
+    secrets = secrets.groupBy(F.col("doc_id").alias("_key")).agg(F.collect_set("number").alias("_numbers"))
+    kept = lambda piece, number: F.concat(piece["plain"], F.when(F.array_contains("_numbers", number), mark).otherwise(F.coalesce(piece["value"], F.lit(""))))
+    clean = F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(F.array_join(F.transform(cut(F.col("text")), kept), ""))
+    return docs.join(secrets, key == F.col("_key"), "left").withColumn("text", clean).select(*docs.columns)
 
 
 def reported(findings: DataFrame) -> DataFrame:

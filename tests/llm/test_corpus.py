@@ -240,6 +240,30 @@ def test_secrets_found_and_taken_out(spark, empty):
     assert secrets.redact(empty).count() == 0 and secrets.redact(empty).columns == empty.columns
 
 
+def test_secrets_without_digits_in_urls_and_repeated(spark):
+    """Made-up credentials."""
+    key = hashlib.sha1(b"made up").hexdigest()
+    cases = [
+        ('password = "correct-horse-battery"', 'password = "[secret]"'),
+        ('password = "Tr0ub4dor&3", a', 'password = "[secret]", a'),
+        ("PASSWORD=Tr0ub4dor&3; a horse", "PASSWORD=[secret]; a horse"),
+        ("{'db_password': 'a b', 'auth': null}", "{'db_password': '[secret]', 'auth': null}"),
+        ("postgres://admin:S3cretPassw0rd@db.example.com/x1", "postgres://admin:[secret]@db.example.com/x1"),
+        ("see https://a.example.com/?token=abc&page=2", "see https://a.example.com/?token=[secret]&page=2"),
+        ("api_key:abcdef123456789", "api_key:[secret]"),
+        ("author: Smith, password: a, and a cat", "author: Smith, password: [secret], and a cat"),
+        ("mail 1ann@mail.example.com and https://www.example.com/page/12", None),
+        (f"é😀 {key} is named; token = {key}", None),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secrets.redact(table).collect()}
+    assert [clean[i] for i in range(8)] == [want for _, want in cases[:8]]
+    assert clean[8] == cases[8][0] and clean[9].endswith("token = [secret]")
+    found = secrets.scan(table).where("doc_id = 9").orderBy("start").collect()
+    assert [(r.start, r.value) for r in found] == [(4, key), (cases[9][0].rindex(key) + 1, key)]
+    assert found[1].score == 1
+
+
 def test_language_of_words_in_mixed_text(spark, empty):
     """Two made-up languages with endings of their own."""
     draw = random.Random(1)
