@@ -127,10 +127,10 @@ def train(findings: DataFrame, rows: int = SAMPLE_ROWS, seed: int = 0) -> Random
 def judged(findings: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
     """Add ``score``: 1 and 0 for clear cases, else the share of the forest that takes a finding for a secret.
 
-    Without a forest the clear cases score 1 and 0, and the others 0.5.
+    Without a forest only clear secrets count: they score 1, and all others 0.
     """
     if forest is None:
-        return rule_labels(findings).withColumn("score", F.coalesce("label", F.lit(0.5))).drop("label")
+        return rule_labels(findings).withColumn("score", F.coalesce("label", F.lit(0.0))).drop("label")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(described(findings))
     scored = rule_labels(forest.transform(vectors))
     return scored.select(*findings.columns, F.coalesce("label", vector_to_array("probability")[1]).alias("score"))

@@ -280,6 +280,13 @@ def test_language_of_words_in_mixed_text(spark, empty):
     assert language.keep_identified(empty, language.fit_sample(empty)).count() == 0
 
 
+def test_nothing_taken_out_of_a_corpus_without_secrets(spark):
+    texts = ["a 1990s-inspired song", "order 4900000000000012 of 10.20.30.40:8080", "the 1980s-inspired one"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert secrets.scan(table).count() == 4
+    assert [r.text for r in secrets.redact(table).orderBy("doc_id").collect()] == texts
+
+
 def test_quality_learned_from_labels(spark, empty):
     good, bad = "The meter was read at noon. It showed little use.", "BUY### NOW$$$ %%% WIN&&&"
     rows = [(i, (good if i % 2 else bad) * (1 + i % 7)) for i in range(200)] + [(900, None), (901, "")]
