@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data
 folder.  ``run`` writes every stage's result as Parquet and reads it again for the next
 one, so that a lost executor never sends the job further back than one stage.
+
+Documents without a doc_id are kept: the first stage gives them one made from their text.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from meterlens.session import fresh_folder
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a text in a known language."""
+    """Documents with a text in a known language; those without an id get one from their text."""
+    docs = docs.withColumn("doc_id", simhash.own_id())
     return language.keep_identified(docs, language.fit_sample(docs))
 
 

@@ -162,13 +162,23 @@ def near_duplicates(docs: DataFrame, words: int = 3, budget: int = 2) -> DataFra
     return marked.join(placed.join(least, "component").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
+def own_id() -> Column:
+    """The doc_id, or where it is null a number from 2**62 on, taken from a hash of the text.
+
+    Rows without an id are thus documents of their own, and copies of one if their texts are equal.
+    """
+    return F.coalesce("doc_id", F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62))
+
+
 def keep_first(docs: DataFrame, words: int = 3, budget: int = 2) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: the smallest doc_id of each component stays.
 
-    Rows that repeat a doc_id are copies of one document, of which one stays.
+    Rows that repeat a doc_id are copies of one document, of which one stays.  Rows without
+    a doc_id go by ``own_id``.
     """
-    found = near_duplicates(docs, words, budget).select("doc_id", "component_id").checkpoint()
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_id", own_id())
+    found = near_duplicates(keyed.select(F.col("_id").alias("doc_id"), "text"), words, budget).select("doc_id", "component_id").checkpoint()
+    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
+    kept = keyed.join(copies, "_id", "left_anti")
     repeated = found.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    return (kept.dropDuplicates(["_id"]) if repeated else kept).select(*docs.columns)

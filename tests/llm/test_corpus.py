@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterlens.llm import chat, components, fmindex, language, mixing, neighbours, pieces, quality, secrets, simhash, sketches, substrings
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, fp string"
@@ -107,6 +108,22 @@ def test_simhash_links_what_brute_force_links(docs, empty, texts):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_documents_without_an_id_are_kept(spark, tmp_path):
+    """Made-up words and credentials; every third document has no id, and one of these is there twice."""
+    draw = random.Random(4)
+    text = lambda i: " ".join("".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(60)) + f" token = made-up-{i}"
+    rows = [(i if i % 3 else None, text(i), "en", "s", None, None) for i in range(30)]
+    table = spark.createDataFrame([*rows, rows[3]], DOCS)
+    kept = simhash.keep_first(table)
+    assert sorted(r.text for r in kept.collect()) == sorted(r[1] for r in rows)
+    assert all(r.text.endswith("token = [secret]") for r in secrets.redact(table).collect())
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = table
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+    assert docs.select("doc_id").distinct().count() == 30
+
+
 def test_trie_join_deals_subtries_without_losing_links(spark):
     draw = np.random.default_rng(1)
     base = draw.integers(0, 1 << 63, 400, dtype=np.uint64)
