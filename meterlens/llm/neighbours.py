@@ -2,7 +2,7 @@
 
 Vectors are projected on a few random Gaussian directions and kept in a kd-tree over
 these.  A query visits the tree's leaves in the order of their projected distance and
-verifies the vectors in them.  The squared projected distance of a vector, divided by its
+verifies the vectors in them, in each block ``k`` of them at least.  The squared projected distance of a vector, divided by its
 squared true distance, follows a chi-square distribution; once the next leaf lies so far
 that a better neighbour would very likely have been met before, the search stops.
 
@@ -29,6 +29,8 @@ DIRECTIONS = 6
 CELL_ROWS, LEAF_ROWS = 8_192, 128
 # Vectors that the upper tree and the first bound of each query are taken from, at most.
 SAMPLE_ROWS = 4_096
+# Rounding errors of squared distances, as a share of the squared lengths, stay below this.
+ROUNDING = 1e-9
 
 
 def stop_ratio(confidence: float, directions: int = DIRECTIONS) -> float:
@@ -110,14 +112,16 @@ class Space:
             order = np.argsort(distance)
             own = np.flatnonzero(ids == number)
             scores = np.full(len(ids), -np.inf)
-            part = 0
+            part = verified = 0
             while part < len(order):
-                # The squared true distance of the k-th neighbour so far.
-                if distance[order[part]] > self.ratio * (self.longest + length - 2 * least):
+                # The squared true distance of the k-th neighbour so far; that of a copy is 0 but for rounding.
+                reach = max(0, self.longest + length - 2 * least) + ROUNDING * (self.longest + length)
+                if verified >= self.k + len(own) and distance[order[part]] > self.ratio * reach:
                     break
                 more = max(4, part)
                 for leaf in order[part : part + more].tolist():
                     scores[cuts[leaf] : cuts[leaf + 1]] = vectors[cuts[leaf] : cuts[leaf + 1]] @ query
+                    verified += cuts[leaf + 1] - cuts[leaf]
                 scores[own] = -np.inf
                 part += more
                 if len(scores) > self.k:

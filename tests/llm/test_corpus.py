@@ -243,6 +243,21 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_of_a_vector_with_many_copies():
+    """A third of the rows are copies of one vector; rounding must not hide them from its search."""
+    for seed in range(60):
+        draw = np.random.default_rng(seed)
+        vectors = draw.normal(size=(900, 32))
+        vectors[::3] = vectors[0]
+        vectors /= np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+        space = neighbours.Space(vectors, (vectors**2).sum(axis=1).max(), 1, 20, 0.8, seed)
+        found = space.search(np.arange(900), vectors, np.array([0]), vectors[:1])
+        assert found["vec_id"].tolist() == list(range(3, 63, 3))
+    # A block without near vectors still gives k of them.
+    far = space.search(np.arange(900), -np.abs(vectors), np.array([-1]), np.abs(vectors[:1]))
+    assert len(far) == 20
+
+
 def test_secrets_found_and_taken_out(spark, empty):
     """Made-up credentials and look-alikes."""
     digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
