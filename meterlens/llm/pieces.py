@@ -19,10 +19,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -68,6 +70,40 @@ def skips(keys: np.ndarray, merges: np.ndarray, limit: int) -> np.ndarray:
     return found
 
 
+class Positions:
+    """Finds numbers in an array of distinct ones by hashing; those that share a slot go to a next, smaller table."""
+
+    def __init__(self, numbers: np.ndarray):
+        self.numbers, self.tables = numbers, []
+        left = np.arange(len(numbers), dtype=np.int32)
+        while len(left):
+            shift = np.uint64(60 - len(left).bit_length())
+            table = np.full(1 << int(64 - shift), left[0], dtype=np.int32)
+            turn = np.uint64(0x9E3779B97F4A7C15 + 2 * len(self.tables))
+            slots = self.slots(numbers[left], turn, shift)
+            table[slots] = left
+            self.tables.append((table, turn, shift))
+            left = left[table[slots] != left]
+
+    @staticmethod
+    def slots(numbers: np.ndarray, turn: np.uint64, shift: np.uint64) -> np.ndarray:
+        return (numbers.view(np.uint64) * turn >> shift).view(np.int64)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each wanted number, or -1."""
+        found, left = np.full(len(wanted), -1, dtype=np.int32), None
+        for table, turn, shift in self.tables:
+            asked = wanted if left is None else wanted[left]
+            at = table[self.slots(asked, turn, shift)]
+            same = self.numbers[at] == asked
+            if left is None:
+                found, left = np.where(same, at, -1), np.flatnonzero(~same)
+            else:
+                found[left[same]] = at[same]
+                left = left[~same]
+        return found
+
+
 @dataclass(frozen=True)
 class Pieces:
     """The vocabulary of a BPE model: pieces in id order, their scores and the byte pieces."""
@@ -106,14 +142,16 @@ class Merger:
         splits = [(ids[p[:k]] << 32 | ids[p[k:]], i) for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids]
         self.pairs, self.merged = np.array(sorted(splits), dtype=np.int64).T.copy()
         self.by_rank = np.array(sorted(ids.values(), key=lambda i: -vocabulary.scores[i]))
-        self.rank = np.full(len(pieces), -1, dtype=np.int64)
-        self.rank[self.by_rank] = np.arange(len(self.by_rank))
+        rank = np.full(len(pieces), -1, dtype=np.int64)
+        rank[self.by_rank] = np.arange(len(self.by_rank))
+        self.positions = Positions(self.pairs)
+        self.ranks = np.r_[rank[self.merged], NONE >> 31]  # the last one for pairs that don't merge
 
     def candidates(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Agenda entries for merges of neighbours: rank and place in one number, or NONE."""
         code = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == code, self.rank[self.merged[at]] << 31 | place, NONE)
+        rank = self.ranks[self.positions.find(code)]
+        return np.where(rank < NONE >> 31, rank << 31 | place, NONE)
 
     def segment(self, chunks: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all chunks in a row, and the number of ids of each chunk.
@@ -172,7 +210,7 @@ class Merger:
         """The same for one long chunk, whose agenda is a heap; writes into ``result``."""
         n = len(result)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        pairs = dict(zip(self.pairs.tolist(), self.rank[self.merged].tolist())) if self.known is None else self.known
+        pairs = dict(zip(self.pairs.tolist(), self.ranks[:-1].tolist())) if self.known is None else self.known
         self.known, parts = pairs, result.tolist()
 
         def entry(left: int, right: int) -> list[tuple[int, int, int, int]]:
@@ -217,22 +255,22 @@ def blocks(texts: Sequence[str | None], most: int = BLOCK_CHARS) -> Iterator[sli
         yield slice(start, len(texts))
 
 
-def encode(text: Column, key: Column, vocabulary: Pieces, dropout: float = 0.1, seed: int = 0) -> Column:
-    """Piece ids of ``text`` (array of int), with merges skipped at the rate ``dropout``."""
+def segmenter(vocabulary: Pieces, dropout: float = 0.1, seed: int = 0) -> Callable[[list[str | None], list[int]], Iterator[np.ndarray | None]]:
+    """A function from texts and their row keys to the piece ids of each text."""
     if not 0 <= dropout < 1:
         raise ValueError("dropout must be at least 0 and below 1")
     limit = int(dropout * (1 << 32))
     mark = [vocabulary.first_byte + b for b in SPACE.encode()]
 
     def segmented(texts: list[str | None], keys: list[int]) -> Iterator[np.ndarray | None]:
-        known: dict[str | None, int] = {}
+        known: defaultdict[str | None, int] = defaultdict(count().__next__)
         rows = []
         for text in texts:
             first, *others = (part.replace(" ", SPACE) for part in (text or "").split(SPACE))
             chunks = CHUNK.findall(SPACE + first if text else "")
             for part in others:
                 chunks += [None, *CHUNK.findall(part)]  # None: a space mark of the text itself
-            rows.append(np.array([known.setdefault(c, len(known)) for c in chunks], dtype=np.int64))
+            rows.append(np.fromiter(map(known.__getitem__, chunks), dtype=np.int64, count=len(chunks)))
         distinct = ["" if c is None else c for c in known]
         numbers, counts = np.concatenate(rows), [len(r) for r in rows]
         own = np.zeros(len(distinct), dtype=np.uint32)
@@ -269,6 +307,22 @@ def encode(text: Column, key: Column, vocabulary: Pieces, dropout: float = 0.1,
                 found = np.insert(found, np.repeat(before[lengths == 0], len(mark)), mark * int((lengths == 0).sum()))
             yield found
 
+    return segmented
+
+
+def speller(vocabulary: Pieces) -> Callable[[np.ndarray], str]:
+    """A function from piece ids to the text that they stand for."""
+    first = vocabulary.first_byte
+    raw = [p.replace(SPACE, " ").encode() for p in vocabulary.pieces]
+    raw[:first] = [b""] * first
+    raw[first : first + 256] = [bytes([b]) for b in range(256)]
+    return lambda ids: b"".join(map(raw.__getitem__, ids.tolist())).decode()[1:]
+
+
+def encode(text: Column, key: Column, vocabulary: Pieces, dropout: float = 0.1, seed: int = 0) -> Column:
+    """Piece ids of ``text`` (array of int), with merges skipped at the rate ``dropout``."""
+    segmented = segmenter(vocabulary, dropout, seed)
+
     def encoded(texts: pd.Series, keys: pd.Series) -> pd.Series:
         texts, keys = texts.tolist(), keys.tolist()
         return pd.Series([ids for part in blocks(texts) for ids in segmented(texts[part], keys[part])], dtype=object)
@@ -278,13 +332,10 @@ def encode(text: Column, key: Column, vocabulary: Pieces, dropout: float = 0.1,
 
 def decode(ids: Column, vocabulary: Pieces) -> Column:
     """The text that piece ids stand for; null stays null."""
-    first = vocabulary.first_byte
-    raw = [p.replace(SPACE, " ").encode() for p in vocabulary.pieces]
-    raw[:first] = [b""] * first
-    raw[first : first + 256] = [bytes([b]) for b in range(256)]
+    spelled = speller(vocabulary)
 
     def texts(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if x is None else b"".join(map(raw.__getitem__, x.tolist())).decode()[1:] for x in ids], dtype=object)
+        return pd.Series([None if x is None else spelled(x) for x in ids], dtype=object)
 
     return F.pandas_udf(texts, "string")(ids)
 
@@ -293,12 +344,24 @@ def encode_documents(docs: DataFrame, vocabulary: Pieces, dropout: float = 0.1,
     """Token ids of every document: doc_id, n_tokens, token_ids, and whether they decode to its text.
 
     ``key`` tells rows apart whose merges are drawn on their own; it is the doc_id by default.
+    A block of texts is encoded once, decoded, and given back before the next one is taken up.
+    Rows that repeat are encoded alike; an empty table gives an empty result.
     """
     key = F.col("doc_id") if key is None else key
-    coded = docs.select("doc_id", "text", encode(F.col("text"), key, vocabulary, dropout, seed).alias("token_ids"))
-    return coded.select(
-        "doc_id",
-        F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"),
-        "token_ids",
-        decode(F.col("token_ids"), vocabulary).eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    segmented, spelled = segmenter(vocabulary, dropout, seed), speller(vocabulary)
+
+    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts, keys = batch["text"].tolist(), batch["key"].tolist()
+            for part in blocks(texts):
+                ids = list(segmented(texts[part], keys[part]))
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].iloc[part],
+                    "n_tokens": [0 if x is None else len(x) for x in ids],
+                    "token_ids": pd.Series(ids, dtype=object, index=batch.index[part]),
+                    "lossless": [text is None if x is None else spelled(x) == text for x, text in zip(ids, texts[part])],
+                })
+
+    rows = docs.select("doc_id", "text", F.coalesce(key.cast("long"), F.lit(0)).alias("key"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return rows.mapInPandas(coded, f"doc_id {id_type}, n_tokens int, token_ids array<int>, lossless boolean")
