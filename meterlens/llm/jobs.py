@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm import language, mixing, neighbours, pieces, quality, secrets, simhash, sketches, substrings
+from meterlens.llm import language, mixing, neighbours, phrases, pieces, quality, secrets, simhash, sketches, substrings, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,13 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digest of every document without the passages that an earlier document has too."""
     kept = substrings.dedup(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of each language whose words occur together far more often than by chance."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of every document in bytes and tokens, and whether it exceeds 512 tokens."""
+    return tokens.document_tokens(_table(spark, data_dir, "documents"), tokens.Merges.load(tokens.default_merges()))
