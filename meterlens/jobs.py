@@ -16,7 +16,7 @@ from meterlens.operators import (advice, alerts, anomalies, features, insights,
 from meterlens.plans import evaluation, forecast, maintenance, report, splits, training, tuning
 from meterlens.session import materialize, workspace
 from meterlens.streaming import readings as streams
-from meterlens.sources import store, tables, uploads
+from meterlens.sources import store, tables, uploads, versions
 
 
 def _v(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +280,8 @@ def model_evaluation(spark, data_dir):
 # --- training ------------------------------------------------------------------------
 
 def _feature_table(spark, data_dir):
-    return training.write_feature_table(_vm(spark, data_dir), _table(spark, data_dir, "training_table"))
+    return training.stored_feature_table(spark, tables.table_path(data_dir, "readings"),
+                                         _table(spark, data_dir, "training_table"), lambda: _vm(spark, data_dir))
 
 
 def _model_dir(spark, data_dir):
@@ -396,11 +397,42 @@ def upload_quality_report(spark, data_dir):
     return uploads.upload_quality_report(*_uploads(spark, data_dir))
 
 
+def _upload_store(spark, data_dir):
+    """The store of uploaded readings, with all uploads of the data folder loaded."""
+    path = _table(spark, data_dir, "uploaded_readings")
+    uploads.ingest_uploads(*_uploads(spark, data_dir), path)
+    return path
+
+
 def upload_ingest(spark, data_dir):
-    ups, lines = _uploads(spark, data_dir)
-    uploads.ingest_uploads(ups, lines, _table(spark, data_dir, "uploaded_readings"),
-                           _table(spark, data_dir, "upload_ledger"))
-    return uploads.parse_uploads(ups, lines)[0]
+    rows = uploads.stored_upload_rows(spark, _upload_store(spark, data_dir))
+    return rows.select("upload_id", "meter_id", "line_no", "ts", "energy_kwh")
+
+
+def _analysis_folder(spark, data_dir):
+    return _table(spark, data_dir, "with_uploads")
+
+
+def upload_to_analysis(spark, data_dir):
+    """Readings with each meter's newest upload in place of its deliveries, stored for the analyses.
+
+    ``uploaded_data_dir`` names the folder they can be run on.
+    """
+    mixed = uploads.with_uploads(tables.readings(spark, data_dir),
+                                 uploads.current_upload_rows(spark, _upload_store(spark, data_dir)))
+    base = _analysis_folder(spark, data_dir)
+    folder = versions.new_folder(base)
+    mixed.write.parquet(tables.table_path(folder, "readings"))
+    versions.publish(spark, base, folder)
+    return tables.readings(spark, folder).select("source", "source_id", *readings.CANONICAL_COLUMNS[1:])
+
+
+def uploaded_data_dir(spark, data_dir):
+    """The data folder that ``upload_to_analysis`` wrote last; any job that reads readings takes it."""
+    found = versions.folders(spark, _analysis_folder(spark, data_dir))
+    if not found:
+        raise ValueError("no uploads have been made readings yet; run upload_to_analysis first")
+    return found[-1]
 
 
 # --- readings tables -------------------------------------------------------------------
@@ -437,7 +469,7 @@ def resample_readings_hourly(spark, data_dir):
 
 def sensor_export_preprocess(spark, data_dir):
     raw = tables.read_table(spark, data_dir, "sensor_minutes")
-    return store.overwrite(resample.sensor_export_preprocess(raw), _table(spark, data_dir, "sensor_hourly"))
+    return versions.write(resample.sensor_export_preprocess(raw), _table(spark, data_dir, "sensor_hourly"))
 
 
 def isolation_anomalies(spark, data_dir):

@@ -78,11 +78,12 @@ CANONICAL_COLUMNS = ["reading_id", "meter_id", "seq", "ts", "energy_kwh", "hour"
 
 def canonical_readings(readings: DataFrame) -> DataFrame:
     """Valid readings with calendar fields, imputed weather and a complete appliance split."""
-    v = valid_readings(readings)
-    v = add_calendar(v)
-    v = fill_weather(v)
-    v = allocate_appliances(v)
-    return v.select(*CANONICAL_COLUMNS)
+    return completed(valid_readings(readings)).select(*CANONICAL_COLUMNS)
+
+
+def completed(v: DataFrame) -> DataFrame:
+    """Readings with calendar fields added and missing weather and appliances filled in."""
+    return allocate_appliances(fill_weather(add_calendar(v)))
 
 
 def require_parsable_time(readings: DataFrame) -> None:

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from meterlens.operators import readings as rd
 from meterlens.operators import series
 from meterlens.operators.usage import hourly_rollup
-from meterlens.sources import store
+from meterlens.sources import store, versions
 
 
 def load_readings(raw: DataFrame, path: str) -> DataFrame:
     """Write the canonical readings table, replacing its contents; fail if no time parses."""
     rd.require_parsable_time(raw)
-    return store.overwrite(rd.canonical_readings(raw), path)
+    return versions.write(rd.canonical_readings(raw), path)
 
 
 def validate_and_split(raw: DataFrame, meters: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Classify readings, write ok rows to the clean table and the others to quarantine."""
-    status = store.overwrite(rd.validate_readings(raw, meters), f"{quarantine_path}-status")
+    status = versions.write(rd.validate_readings(raw, meters), f"{quarantine_path}-status")
     rows = rd.distinct_readings(raw).join(status.select("reading_id", "status", "deliveries", "late"), "reading_id")
     rows.filter(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(clean_path)
     rows.filter(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path)

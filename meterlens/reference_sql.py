@@ -7,6 +7,7 @@ independent statement of its result.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
@@ -17,9 +18,12 @@ def sql_files() -> dict[str, Path]:
 
 
 def reference_sql(name: str) -> str:
-    """The SQL text for ``name``; KeyError when the query has none."""
-    return sql_files()[name].read_text()
+    """The SQL text for ``name``; KeyError when the query has none.
+
+    ``{{other}}`` in a file stands for the SQL of another query.
+    """
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m[1]), sql_files()[name].read_text())
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {name: path.read_text() for name, path in sql_files().items()}
+    return {name: reference_sql(name) for name in sql_files()}

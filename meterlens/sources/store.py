@@ -67,9 +67,3 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, stage_root:
      .partitionBy(partition_col).parquet(path))
     if stage is not None:
         remove_own(spark, stage)
-
-
-def overwrite(df: DataFrame, path: str) -> DataFrame:
-    """Replace a table whole and return it read back from storage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -8,11 +8,13 @@ the file's lines; every line is parsed with SQL expressions where it lies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.numeric import text_to_double
-from meterlens.operators import series
+from meterlens.operators import readings, series
+from meterlens.sources import versions
+from meterlens.sources.tables import APPLIANCES
 
 BOM = "﻿"
 # Separators tried in order; the first that splits the header into several names wins.
@@ -26,6 +28,8 @@ ISO_FORMATS = ["yyyy-MM-dd H:mm[:ss]", "yyyy-MM-dd'T'H:mm[:ss]", "yyyy-MM-dd"]
 DAY_FIRST = ["d/M/yyyy H:mm[:ss]", "d/M/yyyy"]
 MONTH_FIRST = ["M/d/yyyy H:mm[:ss]", "M/d/yyyy"]
 SERIES_START = "2025-01-01 00:00:00"
+# Columns that a file may have beside time and energy.
+OTHER_VALUES = ["temperature_c", "humidity_pct", *APPLIANCES]
 
 
 def clean_line(line: Column) -> Column:
@@ -169,8 +173,11 @@ def first_number_column(lines: DataFrame) -> DataFrame:
 
 
 def parse_uploads(uploads: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Canonical rows (upload_id, meter_id, line_no, ts, energy_kwh) of every upload, and per
-    upload the count of over-long lines it dropped (``dropped_long``)."""
+    """Canonical rows of every upload, and per upload the count of over-long lines it dropped (``dropped_long``).
+
+    Rows have upload_id, meter_id, line_no, ts and energy_kwh, and the weather and appliance
+    values of the file's columns of those names, null where the file has none.
+    """
     headers = header_table(lines)
     layout = layout_table(headers)
     d = data_lines(lines, headers.select("upload_id", "separator", "n_columns")).filter(F.col("text") != "")
@@ -192,64 +199,80 @@ def parse_uploads(uploads: DataFrame, lines: DataFrame) -> tuple[DataFrame, Data
                                  + F.make_dt_interval(hours=F.col("pos"))).drop("pos", "n", "_k")
     timed = kept.filter(~F.col("_no_time")).unionByName(indexed)
     energy = text_to_double(_field(F.col("measure_idx")))
-    rows = timed.select("upload_id", "line_no", F.col("_ts").alias("ts"), energy.alias("energy_kwh"))
+    others = [text_to_double(_field(F.array_position("header_names", c).cast("int"))).alias(c) for c in OTHER_VALUES]
+    rows = timed.select("upload_id", "line_no", F.col("_ts").alias("ts"), energy.alias("energy_kwh"), *others)
     rows = rows.filter(F.col("ts").isNotNull() & F.col("energy_kwh").isNotNull())
     out = rows.join(uploads.select("upload_id", "meter_id"), "upload_id")
-    return out.select("upload_id", "meter_id", "line_no", "ts", "energy_kwh"), long_counts
-
+    return out.select("upload_id", "meter_id", "line_no", "ts", "energy_kwh", *OTHER_VALUES), long_counts
 
-def _exists(spark, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
+ROWS_SCHEMA = "upload_id bigint, meter_id string, line_no bigint, ts timestamp, energy_kwh double, " + ", ".join(
+    f"{c} double" for c in OTHER_VALUES)
+LEDGER_SCHEMA = "upload_id bigint, meter_id string, uploaded_at timestamp, dropped_long bigint, rows bigint"
 
-LEDGER_SCHEMA = ("upload_id bigint, meter_id string, uploaded_at timestamp, dropped_long bigint, "
-                 "rows bigint, replaced boolean")
 
+def ingest_uploads(uploads: DataFrame, lines: DataFrame, store: str) -> DataFrame:
+    """Parse the uploads that ``store`` doesn't hold yet and add them to it as one batch.
 
-def ingest_uploads(uploads: DataFrame, lines: DataFrame, store: str, ledger: str) -> DataFrame:
-    """Load uploads not yet in the ledger into the readings store.
-
-    The store is partitioned by (meter_id, upload_id) and keeps every loaded upload; a
-    meter's current rows are those of its newest upload (by uploaded_at, then
-    upload_id), so a newer upload replaces what earlier ones loaded, even when it
-    yields no rows, and an older upload processed late replaces nothing.  The store is
-    written before the ledger, so a run stopped in between is simply redone: the same
-    partitions are overwritten with the same rows and nothing doubles.  Returns the
-    ledger after this run; ``current_upload_rows`` reads the current rows.
+    A batch is a version of the store with the parsed rows and a ledger of its uploads; it
+    counts once both are written.  A run that stops before is simply done again: no upload is
+    lost and none doubles.  Without new uploads nothing is parsed or written.  Returns the
+    ledger: one row per upload, with the rows it gave and the over-long lines it dropped.
     """
     spark = uploads.sparkSession
-    done = spark.read.schema(LEDGER_SCHEMA).parquet(ledger) if _exists(spark, ledger) else \
-        spark.createDataFrame([], LEDGER_SCHEMA)
-    new = uploads.join(done.select("upload_id"), "upload_id", "left_anti")
+    new = uploads.join(upload_ledger(spark, store).select("upload_id"), "upload_id", "left_anti")
+    if new.isEmpty():
+        return upload_ledger(spark, store)
+    batch = versions.new_folder(store)
     rows, long_counts = parse_uploads(new, lines.join(new.select("upload_id"), "upload_id", "left_semi"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("meter_id", "upload_id").parquet(store))
-    newest = new.groupBy("meter_id").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("_n"))
-    loaded = done.filter("replaced").groupBy("meter_id").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("_l"))
-    winners = (newest.join(loaded, "meter_id", "left")
-               .filter(F.col("_l").isNull() | (F.col("_n") > F.col("_l")))
-               .select(F.col("_n.upload_id").alias("upload_id")))
-    counts = rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
-    entries = (new.select("upload_id", "meter_id", "uploaded_at")
-               .join(long_counts, "upload_id", "left").join(counts, "upload_id", "left")
-               .join(winners.withColumn("replaced", F.lit(True)), "upload_id", "left")
-               .select("upload_id", "meter_id", "uploaded_at",
-                       F.coalesce("dropped_long", F.lit(0)).cast("bigint").alias("dropped_long"),
-                       F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                       F.coalesce("replaced", F.lit(False)).alias("replaced")))
-    entries.write.mode("append").parquet(ledger)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-
-
-def current_upload_rows(spark, store: str, ledger: str) -> DataFrame:
-    """Each meter's rows from its newest loaded upload (none if that upload had no rows)."""
-    entries = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    current = (entries.filter("replaced").groupBy("meter_id")
-               .agg(F.max(F.struct("uploaded_at", "upload_id")).alias("_c"))
-               .select(F.col("_c.upload_id").alias("upload_id")))
-    if not _exists(spark, store):
-        return spark.createDataFrame([], "upload_id bigint, meter_id string, line_no bigint, ts timestamp, "
-                                         "energy_kwh double")
-    rows = spark.read.parquet(store)
-    return rows.join(current, "upload_id", "left_semi").select("upload_id", "meter_id", "line_no", "ts", "energy_kwh")
+    rows.write.parquet(f"{batch}/rows")
+    counts = spark.read.schema(ROWS_SCHEMA).parquet(f"{batch}/rows").groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
+    zero = F.lit(0).cast("bigint")
+    (new.select("upload_id", "meter_id", "uploaded_at")
+     .join(long_counts, "upload_id", "left").join(counts, "upload_id", "left")
+     .select("upload_id", "meter_id", "uploaded_at", F.coalesce("dropped_long", zero).alias("dropped_long"),
+             F.coalesce("rows", zero).alias("rows"))
+     .write.parquet(f"{batch}/ledger"))
+    versions.publish(spark, store, batch)
+    return upload_ledger(spark, store)
+
+
+def _batches(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
+    found = [f"{batch}/{part}" for batch in versions.folders(spark, store)]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
+def upload_ledger(spark: SparkSession, store: str) -> DataFrame:
+    """What the store holds: one row per loaded upload."""
+    return _batches(spark, store, "ledger", LEDGER_SCHEMA)
+
+
+def stored_upload_rows(spark: SparkSession, store: str) -> DataFrame:
+    """The rows of every loaded upload."""
+    return _batches(spark, store, "rows", ROWS_SCHEMA)
+
+
+def current_upload_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Each meter's rows from its newest upload that has any (latest uploaded_at, then higher upload_id)."""
+    newest = upload_ledger(spark, store).filter("rows > 0").groupBy("meter_id").agg(
+        F.max(F.struct("uploaded_at", "upload_id")).alias("_c"))
+    current = newest.select(F.col("_c.upload_id").alias("upload_id"), F.col("_c.uploaded_at").alias("uploaded_at"))
+    return stored_upload_rows(spark, store).join(current, "upload_id")
+
+
+def with_uploads(delivered: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """Readings of all meters, where a meter's uploaded rows take the place of its delivered readings.
+
+    ``uploaded`` are the rows of ``current_upload_rows``.  Calendar fields are added, and
+    missing weather and appliances filled in, alike for both.  The result has the columns of
+    the readings table too, so every analysis runs on it; an uploaded row is told apart
+    within its meter by its line, which stands for its reading_id.
+    """
+    values = ["meter_id", "ts", "energy_kwh", *OTHER_VALUES]
+    theirs = uploaded.select(
+        F.lit("upload").alias("source"), F.col("upload_id").alias("source_id"), F.col("line_no").alias("seq"),
+        F.col("line_no").alias("reading_id"), F.col("uploaded_at").alias("received_at"), *values)
+    others = readings.valid_readings(delivered).join(uploaded.select("meter_id").distinct(), "meter_id", "left_anti")
+    ours = others.select(F.lit("delivered").alias("source"), F.col("reading_id").alias("source_id"), "seq",
+                         "reading_id", "received_at", *values)
+    return readings.completed(ours.unionByName(theirs))

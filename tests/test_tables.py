@@ -3,17 +3,20 @@ dates, the upload store keeps each meter's newest upload and resumes without dou
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from meterlens import jobs
+from meterlens.operators import features
 from meterlens.operators import readings as rd
 from meterlens.operators.usage import hourly_rollup
 from meterlens.plans import maintenance, training
 from meterlens.session import fresh_folder
-from meterlens.sources import tables, uploads
+from meterlens.sources import tables, uploads, versions
 from meterlens.streaming import readings as streams
 
 
@@ -56,25 +59,78 @@ def test_rollup_rewrites_only_dates_with_new_readings(spark, sf001):
     assert unchanged and all(after[d] == before[d] for d in unchanged)
 
 
-def test_upload_store_keeps_newest_upload_and_resumes(spark, sf001):
+def test_upload_store_keeps_newest_upload_and_resumes(spark, sf001, monkeypatch):
     ups = tables.read_table(spark, sf001, "uploads")
     lines = tables.read_table(spark, sf001, "upload_lines")
-    base = fresh_folder(spark, "uploads")
-    store, ledger = f"{base}/store", f"{base}/ledger"
-    first = ups.orderBy("upload_id").limit(5)
-    uploads.ingest_uploads(first, lines, store, ledger)
-    entries = uploads.ingest_uploads(ups, lines, store, ledger).toPandas()
-    again = uploads.ingest_uploads(ups, lines, store, ledger).toPandas()
-    assert entries.upload_id.is_unique and len(again) == len(entries) == ups.count()
-    rows, _ = uploads.parse_uploads(ups, lines)
-    parsed = rows.toPandas()
-    newest = ups.toPandas().sort_values(["uploaded_at", "upload_id"]).groupby("meter_id").tail(1)
-    expected = parsed[parsed.upload_id.isin(newest.upload_id)]
-    stored = uploads.current_upload_rows(spark, store, ledger).toPandas()
-    assert set(stored.upload_id) <= set(newest.upload_id)
-    assert set(stored.upload_id) == set(expected.upload_id)
-    assert len(stored) == len(expected)
-    assert pd.Series(entries.set_index("upload_id").dropped_long).ge(0).all()
+    store = fresh_folder(spark, "uploads")
+    uploads.ingest_uploads(ups.orderBy("upload_id").limit(5), lines, store)
+    # A run that stops before its ledger is written leaves nothing behind that counts.
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "publish", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            uploads.ingest_uploads(ups, lines, store)
+    entries = uploads.ingest_uploads(ups, lines, store).toPandas()
+    assert entries.upload_id.is_unique and len(entries) == ups.count() and entries.dropped_long.ge(0).all()
+    parsed = uploads.parse_uploads(ups, lines)[0].toPandas()
+    # A third run finds nothing new and parses nothing.
+    monkeypatch.setattr(uploads, "parse_uploads", lambda *args: 1 / 0)
+    assert uploads.ingest_uploads(ups, lines, store).count() == len(entries)
+    assert uploads.stored_upload_rows(spark, store).count() == len(parsed)
+    with_rows = ups.toPandas().query("upload_id in @parsed.upload_id")
+    newest = with_rows.sort_values(["uploaded_at", "upload_id"]).groupby("meter_id").tail(1)
+    stored = uploads.current_upload_rows(spark, store).toPandas()
+    assert set(stored.upload_id) == set(newest.upload_id)
+    assert len(stored) == parsed.upload_id.isin(newest.upload_id).sum()
+
+
+def test_an_empty_newer_upload_hides_nothing_and_uploads_replace_deliveries(spark, tmp_path):
+    """Made-up readings of two meters and three uploads for one of them, the last one without rows."""
+    start = dt.datetime(2025, 3, 1)
+    delivered = [(i, "ab"[i % 2], i, start, start, 1.0 + i, None, None, *[None] * 6) for i in range(6)]
+    spark.createDataFrame(delivered, tables.READINGS_SCHEMA).write.parquet(f"{tmp_path}/readings.parquet")
+    ups = [(n, "a", "x.csv", start + dt.timedelta(days=n), 9) for n in (1, 2, 3)]
+    spark.createDataFrame(ups, "upload_id long, meter_id string, file_name string, uploaded_at timestamp, byte_size long").write.parquet(f"{tmp_path}/uploads.parquet")
+    texts = {1: ["datetime,energy_kwh", "2025-01-01 00:00,9"], 3: ["datetime,energy_kwh", "?,?"],
+             2: [" DateTime ,Energy_kWh, AC_kwh,temperature_c,humidity_pct", "2025-01-01 00:00,4,2,?,50", "2025-01-02 00:00,6,x,7"]}
+    lines = [(u, n, line) for u, text in texts.items() for n, line in enumerate(text, 1)]
+    spark.createDataFrame(lines, "upload_id long, line_no long, line string").write.parquet(f"{tmp_path}/upload_lines.parquet")
+    found = {(r.source, r.source_id, r.seq): r for r in jobs.upload_to_analysis(spark, str(tmp_path)).collect()}
+    assert sorted(found) == [("delivered", i, i) for i in (1, 3, 5)] + [("upload", 2, 2), ("upload", 2, 3)]
+    first, second = found["upload", 2, 2], found["upload", 2, 3]
+    assert first.humidity_pct == 50 and first.temperature_c is not None and second.temperature_c == 7
+    assert first.ac_kwh + first.lighting_kwh + first.kitchen_kwh + first.fan_kwh + first.entertainment_kwh + first.other_kwh == pytest.approx(4)
+    assert first.ac_kwh > second.ac_kwh * 4 / 6
+    usage = jobs.daily_usage(spark, jobs.uploaded_data_dir(spark, str(tmp_path))).collect()
+    assert sorted((r.meter_id, str(r.date), r.kwh) for r in usage) == [("a", "2025-01-01", 4), ("a", "2025-01-02", 6), ("b", "2025-03-01", 12)]
+
+
+def test_versions_stay_readable_and_half_writes_do_not_count(spark):
+    path = fresh_folder(spark, "versions")
+    assert versions.current(spark, path) is None
+    first = versions.write(spark.range(3), path, "k")
+    second = versions.write(spark.range(5), path)
+    spark.range(9).write.parquet(versions.new_folder(path))  # never published
+    assert (first.count(), second.count(), versions.current(spark, path).count()) == (3, 5, 5)
+    assert versions.reused(spark, path, "k", lambda: 1 / 0).count() == 3
+    # A table may depend on what it replaces.
+    assert versions.write(versions.current(spark, path).where("id > 0"), path).count() == 4
+
+
+def test_features_are_computed_once_for_the_same_readings(spark, tiny, tmp_path, monkeypatch):
+    table = str(tmp_path / "readings.parquet")
+    raw = tables.readings(spark, tiny)
+    meter = raw.where(raw.energy_kwh > 0).groupBy("meter_id").count().where("count between 300 and 9000").first().meter_id
+    raw.where(raw.meter_id == meter).write.parquet(table)
+    held = jobs.training_table(spark, str(tmp_path))
+    compute = features.all_features
+    monkeypatch.setattr(features, "all_features", lambda v: 1 / 0)
+    assert jobs.align_features(spark, str(tmp_path)).count() == held.count() > 0
+    # Further readings make a new table; the result held before can still be read.
+    raw.where(raw.meter_id == meter).limit(1).write.mode("append").parquet(table)
+    with pytest.raises(ZeroDivisionError):
+        jobs.training_table(spark, str(tmp_path))
+    monkeypatch.setattr(features, "all_features", compute)
+    assert jobs.training_table(spark, str(tmp_path)).count() == held.count()
 
 
 def test_validation_splits_clean_and_quarantine(spark, sf001):

@@ -57,6 +57,9 @@ def _lines(folder):
     return {u: g.sort_values("line_no") for u, g in lines.groupby("upload_id")}
 
 
+TIME_COLUMNS = ("datetime", "date_time", "timestamp", "date", "time", "hour", "day_of_week", "month", "is_weekend")
+
+
 def _folders():
     root = os.environ["TEST_DATA_DIR"]
     return [os.path.join(root, "sf0.01"), os.path.join(root, "sf0.001")]
@@ -149,6 +152,11 @@ def test_upload_ingest_rows(spark, folder):
             mcol = next((i for h in ("energy", "kwh", "consumption", "usage", "power")
                          for i, n in enumerate(names) if h in n), None)
         day_first = "global_active_power" in names
+        if mcol is None:  # else the first column that holds any number and tells no time
+            plain = [i for i, n in enumerate(names) if n not in TIME_COLUMNS]
+            cells = [py_fields(x.removesuffix("\r"), sep) for ln, x in zip(g.line_no, g.line) if ln > 1]
+            cells = [[re.sub(r'^"(.*)"$', r"\1", x, flags=re.S) for x in f] for f in cells if len(f) <= len(names)]
+            mcol = next((i for i in plain if any(py_number(f[i]) is not None for f in cells if i < len(f))), None)
         k = 0
         for ln, line in zip(g.line_no, g.line):
             if ln == 1:
