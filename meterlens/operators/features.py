@@ -54,8 +54,11 @@ def rolling_exprs(value: str = "energy_kwh", means=ROLLING_MEANS, stds=ROLLING_S
 
     A frame is full exactly when the row's series position is at least N (the bucket
     halo supplies the rows before a bucket).  Means come from one running sum per
-    bucket, ``(S[i-1] - S[i-1-N]) / N``, which costs the same for every N; standard
-    deviations are exact frame aggregates.
+    bucket, ``(S[i-1] - S[i-1-N]) / N``, which costs the same for every N.  Standard
+    deviations of long frames are put together from frames of ``BASE`` rows that lie one
+    after another: their squared deviations add up, with the squared distances of their
+    means.  Unlike differences of running squares this loses no digits where readings are
+    large and vary little, and equal readings give exactly 0.
     """
     out = {}
     w = series.bucket_window()
@@ -65,8 +68,15 @@ def rolling_exprs(value: str = "energy_kwh", means=ROLLING_MEANS, stds=ROLLING_S
         start = F.coalesce(F.lag(running, n + 1).over(w), F.lit(0.0))
         out[f"rolling_{n}_mean"] = F.when(F.col("pos") >= n, (before - start) / F.lit(float(n)))
     for n in stds:
-        frame = w.rowsBetween(-n, -1)
-        out[f"rolling_{n}_std"] = F.when(F.col("pos") >= n, F.stddev_samp(value).over(frame)).otherwise(F.lit(0.0))
+        if n % BASE:
+            std = F.stddev_samp(value).over(w.rowsBetween(-n, -1))
+        else:
+            parts = [(F.col(BASE_MEAN), F.col(BASE_SQUARES))]
+            parts += [(F.lag(BASE_MEAN, k).over(w), F.lag(BASE_SQUARES, k).over(w)) for k in range(BASE, n, BASE)]
+            mean = sum((m for m, _ in parts), F.lit(0.0)) / F.lit(float(len(parts)))
+            squares = sum((q + F.lit(float(BASE)) * (m - mean) * (m - mean) for m, q in parts), F.lit(0.0))
+            std = F.sqrt(squares / F.lit(n - 1.0))
+        out[f"rolling_{n}_std"] = F.when(F.col("pos") >= n, std).otherwise(F.lit(0.0))
     return out
 
 
@@ -75,6 +85,9 @@ def ewm_exprs(value: str = "energy_kwh", spans=EWM_SPANS, lookback: int = EWM_LO
 
 
 RUNNING = "_running_sum"
+# Rows of the short frames that longer ones are put together from, with their mean and squared deviations.
+BASE = 24
+BASE_MEAN, BASE_SQUARES = "_base_mean", "_base_squares"
 
 
 def windowed(rows: DataFrame, exprs: dict, lookback: int, value: str = "energy_kwh",
@@ -82,13 +95,16 @@ def windowed(rows: DataFrame, exprs: dict, lookback: int, value: str = "energy_k
     """Evaluate window expressions over framed series (see ``series.framed``), one row each.
 
     ``positioned`` inputs already carry ``pos`` and ``n`` and are bucketed by position.
-    The running sum of ``value`` within each bucket is added first, for expressions
-    (rolling means) that difference it.
+    The running sum of ``value`` within each bucket, and the mean and squared deviations of
+    the ``BASE`` previous rows, are added first for the rolling expressions; Spark leaves
+    out those that no expression uses.
     """
     b = series.bucketed(rows, lookback) if positioned else series.framed(rows, lookback)
     running = F.sum(value).over(series.bucket_window().rowsBetween(Window.unboundedPreceding, 0))
-    b = b.withColumn(RUNNING, running)
-    return b.withColumns(exprs).filter(F.col("_own")).drop("_bucket", "_own", RUNNING)
+    base = series.bucket_window().rowsBetween(-BASE, -1)
+    b = b.withColumns({RUNNING: running, BASE_MEAN: F.avg(value).over(base),
+                       BASE_SQUARES: F.var_samp(value).over(base) * F.lit(BASE - 1.0)})
+    return b.withColumns(exprs).filter(F.col("_own")).drop("_bucket", "_own", RUNNING, BASE_MEAN, BASE_SQUARES)
 
 
 def lag_features(v: DataFrame) -> DataFrame:
