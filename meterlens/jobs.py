@@ -28,6 +28,11 @@ def _vm(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_v(spark, data_dir))
 
 
+def _cells(v: DataFrame) -> DataFrame:
+    """Energy and readings per meter and hour written once, for jobs that apply several rules."""
+    return materialize(usage.hour_cells(v))
+
+
 # --- usage -----------------------------------------------------------------------------
 
 def daily_usage(spark, data_dir):
@@ -115,7 +120,7 @@ def insight_top_appliance(spark, data_dir):
 
 
 def insight_next_month(spark, data_dir):
-    return insights.insight_next_month(_vm(spark, data_dir))
+    return insights.insight_next_month(_v(spark, data_dir))
 
 
 def insight_spike_health(spark, data_dir):
@@ -131,11 +136,12 @@ def insight_weekend(spark, data_dir):
 
 
 def ai_insights(spark, data_dir):
-    return insights.ai_insights(_vm(spark, data_dir))
+    v = _vm(spark, data_dir)
+    return insights.ai_insights(v, _cells(v))
 
 
 def recommendations(spark, data_dir):
-    return advice.recommendations(_vm(spark, data_dir))
+    return advice.recommendations(_cells(_v(spark, data_dir)))
 
 
 # --- anomalies -------------------------------------------------------------------------
@@ -516,7 +522,8 @@ def notebook_tuning(spark, data_dir):
 
 
 def energy_report(spark, data_dir):
-    return report.energy_report(_vm(spark, data_dir))
+    v = _vm(spark, data_dir)
+    return report.energy_report(v, _cells(v))
 
 
 def saved_results(spark, data_dir):

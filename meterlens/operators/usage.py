@@ -20,6 +20,29 @@ def E():
     return F.col("energy_kwh")
 
 
+def hour_cells(v: DataFrame) -> DataFrame:
+    """One row per meter and hour: its time, energy, appliance sums and number of ``readings``.
+
+    Analyses that need sums and means only take these rows in place of readings.  Where
+    several run on the same readings, they share them and read the readings once.
+    """
+    sums = [F.sum(c).alias(c) for c in ("energy_kwh", *APPLIANCES)]
+    return v.groupBy("meter_id", F.date_trunc("hour", "ts").alias("ts")).agg(*sums, F.count(F.lit(1)).alias("readings"))
+
+
+def readings_in(rows: DataFrame):
+    """How many readings a row stands for: one, or those of an hour cell."""
+    return F.col("readings") if "readings" in rows.columns else F.lit(1)
+
+
+def mean_reading(rows: DataFrame, where=None):
+    """Mean energy of a reading, over readings or hour cells; of those for which ``where`` holds."""
+    where = F.lit(True) if where is None else where
+    if "readings" not in rows.columns:
+        return F.avg(F.when(where, E()))
+    return F.sum(F.when(where, E())) / F.sum(F.when(where, readings_in(rows)))
+
+
 def daily_usage(v: DataFrame) -> DataFrame:
     """Sum of energy per meter and calendar day present."""
     return v.groupBy("meter_id", F.to_date("ts").alias("date")).agg(F.sum(E()).alias("kwh"))
@@ -27,7 +50,7 @@ def daily_usage(v: DataFrame) -> DataFrame:
 
 def hourly_profile(v: DataFrame) -> DataFrame:
     """Mean reading per hour of day."""
-    return v.groupBy("meter_id", F.hour("ts").alias("hour")).agg(F.avg(E()).alias("avg_kwh"))
+    return v.groupBy("meter_id", F.hour("ts").alias("hour")).agg(mean_reading(v).alias("avg_kwh"))
 
 
 def weekday_profile(v: DataFrame) -> DataFrame:
@@ -45,7 +68,7 @@ def monthly_usage(v: DataFrame) -> DataFrame:
 def calendar_cells(v: DataFrame) -> DataFrame:
     """Sum and count of readings per meter, hour, weekday and month (at most 2,016 cells a meter)."""
     return v.groupBy("meter_id", F.hour("ts").alias("_h"), F.weekday("ts").alias("_d"),
-                     F.month("ts").alias("_mo")).agg(F.sum(E()).alias("_s"), F.count(F.lit(1)).alias("_c"))
+                     F.month("ts").alias("_mo")).agg(F.sum(E()).alias("_s"), F.sum(readings_in(v)).alias("_c"))
 
 
 def _peak(cells: DataFrame, key: str, name: str) -> DataFrame:
@@ -63,14 +86,17 @@ def efficiency_score(std_kwh, avg_daily_kwh):
     return F.when(s.isNull() | (a == 0), F.lit(None)).otherwise(F.floor(clipped + 0.5)).cast("int")
 
 
-def summary_statistics(v: DataFrame) -> DataFrame:
-    """Headline figures per meter with peak hour, weekday and month and the efficiency score."""
+def summary_statistics(v: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """Headline figures per meter with peak hour, weekday and month and the efficiency score.
+
+    The peaks come from ``cells`` (see ``hour_cells``) if they are given.
+    """
     base = v.groupBy("meter_id").agg(
         F.sum(E()).alias("total_kwh"),
         F.count_distinct(F.to_date("ts")).alias("days"),
         F.avg(E()).alias("mean_kwh"), F.max(E()).alias("max_kwh"), F.min(E()).alias("min_kwh"),
         F.stddev_samp(E()).alias("std_kwh"), F.count(F.lit(1)).alias("records"))
-    cells = calendar_cells(v)
+    cells = calendar_cells(v if cells is None else cells)
     peaks = (_peak(cells, "_h", "peak_hour")
              .join(_peak(cells, "_d", "_dow"), "meter_id")
              .join(_peak(cells, "_mo", "_month"), "meter_id"))

@@ -135,3 +135,48 @@ def test_regression_metrics_small(spark):
 def test_direction_against_previous_day(spark):
     out = trends.forecast_direction(daily_frame(spark, [5, 6, 6, 4])).orderBy("date").collect()
     assert [r.direction for r in out] == ["neutral", "up", "neutral", "down"]
+
+
+def test_rules_agree_on_readings_and_hour_cells(spark, tiny):
+    from meterlens.operators import advice, insights, readings, usage
+    from meterlens.sources import tables
+
+    v = readings.valid_readings(tables.readings(spark, tiny))
+    cells = usage.hour_cells(v)
+    assert cells.count() < v.count()
+    key = lambda df: sorted(df.collect())
+    assert key(advice.recommendations(cells)) == key(advice.recommendations(v))
+    assert key(insights.ai_insights(v, cells)) == key(insights.ai_insights(v))
+
+
+def test_spread_of_large_readings_that_vary_little(spark):
+    """Made-up readings near a million; where they are equal, their spread is exactly 0."""
+    import datetime as dt
+
+    import numpy as np
+
+    from meterlens.operators import features
+
+    x = 1e6 + np.random.default_rng(0).integers(0, 9, 700) * 1e-3
+    x[250:450] = 1e6
+    start = dt.datetime(2025, 1, 1)
+    rows = [(i, "m", i, start + dt.timedelta(hours=i), float(e)) for i, e in enumerate(x)]
+    v = spark.createDataFrame(rows, "reading_id long, meter_id string, seq long, ts timestamp, energy_kwh double")
+    found = features.rolling_window_features(v).orderBy("reading_id").toPandas()
+    for n in features.ROLLING_STDS:
+        want = [np.std(x[i - n : i] - 1e6, ddof=1) if i >= n else 0 for i in range(700)]
+        assert np.allclose(found[f"rolling_{n}_std"], want, rtol=1e-6, atol=0)
+
+
+def test_stopped_boosting_keeps_the_first_trees(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    from meterlens.plans import training
+
+    table = spark.range(400).selectExpr("cast(id as double) x", "cast(id % 7 + id / 50 as double) y")
+    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(table)
+    fit = lambda rounds: GBTRegressor(labelCol="y", maxIter=rounds, maxDepth=3, subsamplingRate=0.8, seed=1).fit(data)
+    stopped, again = training.first_trees(fit(6), 4), fit(4)
+    told = lambda model: model.transform(data).select("x", "prediction").orderBy("x").collect()
+    assert stopped.getNumTrees == 4 and told(stopped) == told(again)
