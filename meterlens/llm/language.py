@@ -14,6 +14,7 @@ texts are one chain like any other.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 
 from meterlens.llm.pieces import blocks
 
-WORD = re.compile(r"[^\W\d_]+")
+# Regular expressions count fractions, raised digits and the like as parts of words, but they are no letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 UNDETERMINED = "und"
 GRAM_BITS = 16
 # The sample that the model is fitted on: documents for each language, their longest text

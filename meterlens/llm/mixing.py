@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.llm.columns import unused
 from meterlens.llm.sums import sum_before
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -83,8 +84,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1
 def repeated(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as ``plan`` (a result of ``mix``) takes its document.
 
-    The added column ``copy`` numbers the copies of a row from 1.
+    The added column ``copy`` numbers the copies of a row from 1; it replaces a column of that name.
     """
-    copies = plan.where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies, docs["doc_id"] == copies["_id"])
-    return taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
+    key, number = unused(docs, "_id"), unused(docs, "_copies")
+    copies = plan.where("copies > 0").groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(number))
+    taken = docs.join(copies, F.col("doc_id") == F.col(key))
+    return taken.select(*[c for c in docs.columns if c.lower() != "copy"], F.explode(F.sequence(F.lit(1), F.col(number))).alias("copy"))

@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.llm.columns import unused
+
 RUN = r"A-Za-z0-9+/_.@:\-"
 NAME = r"(?i:token|secret(?:[_ -]?key)?|passw(?:or)?d|passphrase|pwd|(?:api|access|private)[_ -]?key|credentials?|auth)"
 # What stands before a value that is given to a credential's name, but for a quote.
@@ -146,11 +148,12 @@ def redact(docs: DataFrame, least: float = 0.5, mark: str = "[secret]") -> DataF
     """``docs`` with ``mark`` in place of every secret; all other text and columns stay as they are."""
     # Rows without an id, or with the id of another text, are told apart by their text.
     key = F.concat_ws(" ", "doc_id", F.sha2("text", 256))
+    owner, numbers = unused(docs, "_key"), unused(docs, "_numbers")
     secrets = scan(docs.select(key.alias("doc_id"), "text")).where(F.col("score") >= least)
-    secrets = secrets.groupBy(F.col("doc_id").alias("_key")).agg(F.collect_set("number").alias("_numbers"))
-    kept = lambda piece, number: F.concat(piece["plain"], F.when(F.array_contains("_numbers", number), mark).otherwise(F.coalesce(piece["value"], F.lit(""))))
-    clean = F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(F.array_join(F.transform(cut(F.col("text")), kept), ""))
-    return docs.join(secrets, key == F.col("_key"), "left").withColumn("text", clean).select(*docs.columns)
+    secrets = secrets.groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("number").alias(numbers))
+    kept = lambda piece, number: F.concat(piece["plain"], F.when(F.array_contains(numbers, number), mark).otherwise(F.coalesce(piece["value"], F.lit(""))))
+    clean = F.when(F.col(numbers).isNull(), F.col("text")).otherwise(F.array_join(F.transform(cut(F.col("text")), kept), ""))
+    return docs.join(secrets, key == F.col(owner), "left").withColumn("text", clean).select(*docs.columns)
 
 
 def reported(findings: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.llm.columns import unused
 from meterlens.llm.components import connected
 from meterlens.session import workspace
 
@@ -176,9 +177,10 @@ def keep_first(docs: DataFrame, words: int = 3, budget: int = 2) -> DataFrame:
     Rows that repeat a doc_id are copies of one document, of which one stays.  Rows without
     a doc_id go by ``own_id``.
     """
-    keyed = docs.withColumn("_id", own_id())
-    found = near_duplicates(keyed.select(F.col("_id").alias("doc_id"), "text"), words, budget).select("doc_id", "component_id").checkpoint()
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    kept = keyed.join(copies, "_id", "left_anti")
+    key = unused(docs, "_id")
+    keyed = docs.withColumn(key, own_id())
+    found = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), words, budget).select("doc_id", "component_id").checkpoint()
+    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias(key)).distinct()
+    kept = keyed.join(copies, key, "left_anti")
     repeated = found.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return (kept.dropDuplicates(["_id"]) if repeated else kept).select(*docs.columns)
+    return (kept.dropDuplicates([key]) if repeated else kept).select(*docs.columns)

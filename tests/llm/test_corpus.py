@@ -124,6 +124,19 @@ def test_documents_without_an_id_are_kept(spark, tmp_path):
     assert docs.select("doc_id").distinct().count() == 30
 
 
+def test_columns_named_like_internal_ones_stay(spark):
+    """Made-up credentials."""
+    names = ["_id", "_key", "_numbers", "_copies", "__ID"]
+    table = spark.createDataFrame([(i, f"words of text {i} token = made-up-{i}") for i in range(3)], "doc_id long, text string")
+    for name in [*names, "Copy"]:
+        table = table.withColumn(name, F.lit(f"own {name}"))
+    kept = secrets.redact(simhash.keep_first(table, budget=0))
+    copies = mixing.repeated(kept, table.select("doc_id", F.lit(2).alias("copies")))
+    assert kept.columns == table.columns and copies.columns == ["doc_id", "text", *names, "copy"]
+    rows = copies.collect()
+    assert len(rows) == 6 and all(r[n] == f"own {n}" and r.copy in (1, 2) for r in rows for n in names)
+
+
 def test_trie_join_deals_subtries_without_losing_links(spark):
     draw = np.random.default_rng(1)
     base = draw.integers(0, 1 << 63, 400, dtype=np.uint64)
@@ -304,10 +317,10 @@ def test_language_of_words_in_mixed_text(spark, empty):
     model = language.fit_sample(spark.createDataFrame([*made, (90, None, "aa"), (91, "ba", None)], "doc_id long, text string, lang string"))
     switched = [word["aa"]() for _ in range(20)] + [word["oo"]() for _ in range(20)]
     assert model.label_words([" ".join(switched)])[0].argmax(axis=1).tolist() == [0] * 20 + [1] * 20
-    asked = spark.createDataFrame([(1, " ".join(word["oo"]() for _ in range(9))), (2, None), (3, "12 34!"), (4, "")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, " ".join(word["oo"]() for _ in range(9))), (2, None), (3, "12 34!"), (4, ""), (5, "½ ²")], "doc_id long, text string")
     found = {r.doc_id: r.f for r in asked.select("doc_id", language.identify(F.col("text"), model).alias("f")).collect()}
     assert found[1].lang == "oo" and found[1].score > 0.9
-    assert all(tuple(found[i]) == ("und", 0.0) for i in (2, 3, 4))
+    assert all(tuple(found[i]) == ("und", 0.0) for i in (2, 3, 4, 5))
     assert [r.doc_id for r in language.keep_identified(asked, model).collect()] == [1]
     assert language.keep_identified(empty, language.fit_sample(empty)).count() == 0
 
