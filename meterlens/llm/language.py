@@ -14,7 +14,6 @@ texts are one chain like any other.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,9 +24,7 @@ from pyspark.sql import functions as F
 
 from meterlens.llm.pieces import blocks
 
-# Regular expressions count fractions, raised digits and the like as parts of words, but they are no letters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 GRAM_BITS = 16
 # The sample that the model is fitted on: documents for each language, their longest text
@@ -35,6 +32,12 @@ GRAM_BITS = 16
 SAMPLE_DOCS, SAMPLE_CHARS, SAMPLE_WORDS = 300, 50_000, 120
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case; none if no letter is among them, as in fractions or raised digits."""
+    words = WORD.findall((text or "").lower())
+    return words if any(any(map(str.isalpha, word)) for word in words) else []
+
+
 def word_features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed n-grams of all words in a row, the number of n-grams of each, and a hash of each word."""
     size = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 2
@@ -108,7 +111,7 @@ class LanguageModel:
     def label_words(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """For each text, the language probabilities of its words, in the order of the text."""
         distinct: dict[str, int] = {}
-        words = [[distinct.setdefault(w, len(distinct)) for w in WORD.findall((t or "").lower())] for t in texts]
+        words = [[distinct.setdefault(w, len(distinct)) for w in words_of(t)] for t in texts]
         lengths = np.array([len(w) for w in words], dtype=np.int64)
         if not distinct:
             return [np.empty((0, len(self.languages)))] * len(texts)
@@ -126,7 +129,7 @@ def fit(texts: Sequence[str], labels: Sequence[str], turns: int = 30, seed: int
     draw = np.random.default_rng(seed)
     stretches = []
     for text, label in zip(texts, labels):
-        words = WORD.findall(text.lower())
+        words = words_of(text)
         begin = int(draw.integers(0, max(1, len(words) - SAMPLE_WORDS + 1)))
         words = words[begin : begin + SAMPLE_WORDS]
         while words:
