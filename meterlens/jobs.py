@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import (advice, alerts, anomalies, features, insights, isolation, outages, readings, resample,
                                  trends, usage)
-from meterlens.plans import evaluation, forecast, maintenance, report, splits, training, tuning
+from meterlens.plans import billing, evaluation, forecast, maintenance, report, splits, training, tuning
 from meterlens.session import materialize, workspace
 from meterlens.streaming import readings as streams
 from meterlens.sources import store, tables, uploads, versions
@@ -539,3 +539,11 @@ def monthly_bill(spark, data_dir):
 
 def reading_outages(spark, data_dir):
     return outages.reading_outages(_v(spark, data_dir))
+
+
+def bill_forecast(spark, data_dir):
+    return billing.bill_forecast(materialize(usage.daily_usage(_v(spark, data_dir))), tables.meters(spark, data_dir))
+
+
+def bill_restatement(spark, data_dir):
+    return billing.bill_restatement(tables.readings(spark, data_dir), tables.meters(spark, data_dir))
