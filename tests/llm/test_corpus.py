@@ -325,6 +325,27 @@ def test_language_of_words_in_mixed_text(spark, empty):
     assert language.keep_identified(empty, language.fit_sample(empty)).count() == 0
 
 
+def test_keys_of_known_formats_in_plain_text(spark):
+    # All keys are made up for the test: the service's prefix and a repeated filler.
+    filler = "a1B2c3D4e5F6g7H8i9J0" * 4
+    keys = ["AKIA" + filler.upper()[:16], "ghp_" + filler[:36], "glpat-" + filler[:20], "xoxb-" + filler[:24],
+            "sk_live_" + filler[:24], "AIza" + filler[:35], "npm_" + filler[:36], "pypi-" + filler[:40],
+            f"SG.{filler[:22]}.{filler[:43]}", f"eyJ{filler[:20]}.eyJ{filler[:30]}.{filler[:40]}", "sk-" + filler[:40]]
+    harmless = ["commit 9fceb02d0ae598e95dc970b74767f19372d61af8", "id 123e4567-e89b-12d3-a456-426614174000",
+                "see holiday-photos-2024.jpg", "on 2024-01-02T10:20:30", "mail jo.smith1984@example.com"]
+    texts = [f"We saw {key} there." for key in keys] + [f"Please {text} today." for text in harmless]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in secrets.redact(table).orderBy("doc_id").collect()]
+    assert all(filler[:16] not in text and "[secret]" in text for text in clean[:len(keys)])
+    assert clean[len(keys):] == texts[len(keys):]
+
+
+def test_dictionary_holds_the_most_frequent_words(spark, empty):
+    table = spark.createDataFrame([("Plain words, plain WORDS here",), ("plain x9words a1plain",), (None,)], "text string")
+    assert secrets.common_words(table, 2) == ["plain", "words"]
+    assert secrets.common_words(empty) == []
+
+
 def test_nothing_taken_out_of_a_corpus_without_secrets(spark):
     texts = ["a 1990s-inspired song", "order 4900000000000012 of 10.20.30.40:8080", "the 1980s-inspired one"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
