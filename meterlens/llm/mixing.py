@@ -25,7 +25,7 @@ from meterlens.llm.sums import sum_before
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Rows that a task sums in order, about.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 4_000
 # Up to so many sources, their targets are broadcast.
 BROADCAST_SOURCES = 50_000
 
@@ -51,6 +51,17 @@ def targets(sizes: Sequence[int], weights: Sequence[float], total: float, most:
     return found
 
 
+def bucket_of(key: Column, levels: Column, buckets: Column) -> Column:
+    """The bucket of a key, from 0, in the order of keys.
+
+    ``levels`` holds the source's weights, rounded down to powers of two (``weight``), with their
+    share of its rows.  They give the share of keys below this one, so that no bucket is expected
+    to hold more than twice its share of the rows, however far the weights are apart.
+    """
+    below = F.aggregate(levels, F.lit(0.0), lambda sum_, level: sum_ + level["share"] * (1 - F.exp(-key * level["weight"])))
+    return F.floor(below * buckets)
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.5, most: float = 2.0,
         seed: int = 0, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """How often the mix takes each document: doc_id, size, source_size, target, copies, taken.
@@ -60,18 +71,19 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1
     ``budget`` times all sizes.  ``copies`` is the number of times the document is taken.
     """
     label = F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"))
-    sources = docs.groupBy(label.alias("label")).agg(F.sum("size").alias("size"), F.count("*").alias("n")).orderBy("label").collect()
+    weight = F.when(F.col("quality") > 0, F.col("quality")).otherwise(1.0)
+    level = F.pow(F.lit(2.0), F.floor(F.log2(weight)))
+    levels = docs.groupBy(label.alias("label"), level.alias("level")).agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    sources = levels.groupBy("label").agg(F.sum("size").alias("size"), F.sum("n").alias("n"), F.collect_list(F.struct("level", "n")).alias("levels")).orderBy("label").collect()
     shares = targets([s.size for s in sources], [weights[i % len(weights)] for i in range(len(sources))], budget * sum(s.size for s in sources), most)
-    plan = [(s.label.none, s.label.name, s.size, t, max(1, s.n // bucket_rows)) for s, t in zip(sources, shares)]
+    plan = [(s.label.none, s.label.name, s.size, t, max(1, s.n // bucket_rows), sorted((v.level, v.n / s.n) for v in s.levels)) for s, t in zip(sources, shares)]
     few = len(plan) <= BROADCAST_SOURCES
-    plan = docs.sparkSession.createDataFrame(plan, "none boolean, name string, source_size long, target double, buckets long")
+    plan = docs.sparkSession.createDataFrame(plan, "none boolean, name string, source_size long, target double, buckets long, levels array<struct<weight: double, share: double>>")
     plan = F.broadcast(plan) if few else plan
     draw = (F.xxhash64(F.lit(seed), "doc_id").bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
-    weight = F.when(F.col("quality") > 0, F.col("quality")).otherwise(1.0)
     keyed = docs.select("doc_id", "source", F.col("size").cast("long").alias("size"), (-F.log(draw) / weight).alias("key"))
     keyed = keyed.join(plan, (F.col("source").isNull() == F.col("none")) & (F.coalesce("source", F.lit("")) == F.col("name")))
-    # exp turns keys into numbers from 0 to 1 that are spread about evenly; the order stays.
-    keyed = keyed.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * F.col("buckets")))
+    keyed = keyed.withColumn("bucket", bucket_of(F.col("key"), F.col("levels"), F.col("buckets"))).drop("levels")
     keyed = sum_before(keyed, ["none", "name"], "bucket", ["key", "doc_id"], "size", "passed")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - F.col("epochs") * F.col("source_size")

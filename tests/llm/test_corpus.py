@@ -174,6 +174,17 @@ def test_mix_meets_targets_and_repeats_none_more_than_twice(spark, empty):
     assert mixing.mix(empty.select("doc_id", "source", F.lit(1).alias("size"), F.lit(1.0).alias("quality"))).count() == 0
 
 
+def test_buckets_are_even_for_weights_far_apart(spark):
+    weights = [100.0, 0.01, 1.7] * 10_000
+    levels = F.array(*[F.struct(F.lit(w).alias("weight"), F.lit(1 / 3).alias("share")) for w in (64.0, 2.0 ** -7, 1.0)])
+    rows = spark.createDataFrame(list(enumerate(weights)), "id long, weight double")
+    key = -F.log(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40)) / F.col("weight")
+    keyed = rows.select(key.alias("key")).select("key", mixing.bucket_of(F.col("key"), levels, F.lit(50)).alias("bucket"))
+    found = keyed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("bucket").collect()
+    assert max(r.n for r in found) < 2.2 * len(weights) / 50
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
+
+
 def test_substrings_removed_as_by_brute_force(docs, empty, texts, monkeypatch):
     seen, want = {}, {}
     for number, text in enumerate(texts):
