@@ -231,6 +231,16 @@ def test_sketches_recover_all_differences(docs, empty, texts):
     assert sketches.compare(sketches.with_edits(empty)).count() == 0
 
 
+def test_subtracted_tables_give_back_the_differing_digests(spark):
+    pairs = [(0, 0, list(range(900)), list(range(300, 1000))), (0, 1, [5], []), (1, 0, [7, 8], [7, 8]), (2, 0, [], [])]
+    table = spark.createDataFrame(pairs, "doc_id long, kind int, own array<long>, other array<long>")
+    found = {}
+    for r in sketches.differences(table).collect():
+        found.setdefault((r.doc_id, r.kind), []).extend((d.x, d.s) for d in r.differing)
+    assert {key: sorted(values) for key, values in found.items()} == {
+        (0, 0): [(x, 1) for x in range(300)] + [(x, -1) for x in range(900, 1000)], (0, 1): [(5, 1)], (1, 0): []}
+
+
 def test_chat_texts_read_back_as_the_conversation(spark):
     """Made-up turns, some of which imitate the template or lack a role or text."""
     odd = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|", "<", "|>", "", None, "word " * 700, "a\nb"]
