@@ -63,7 +63,8 @@ def sketch(found: Column, size: int) -> Column:
 def subtracted(table: Column, other: Column) -> Column:
     """One table less another of the same size: digests that both hold cancel out."""
     less = lambda a, b: F.struct((a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check"))
-    return F.struct(*[F.zip_with(table[t], other[t], less).alias(t) for t in ("t0", "t1", "t2")])
+    return _with(F.struct(table.alias("a"), other.alias("b")), lambda both: F.struct(*[
+        F.zip_with(both["a"][t], both["b"][t], less).alias(t) for t in ("t0", "t1", "t2")]))
 
 
 def _cells(table: Column) -> Column:
