@@ -2,7 +2,8 @@
 
 Vectors are projected on a few random Gaussian directions and kept in a kd-tree over
 these.  A query visits the tree's leaves in the order of their projected distance and
-verifies the vectors in them, in each block ``k`` of them at least.  The squared projected distance of a vector, divided by its
+verifies the vectors in them, in each block ``k`` of them at least; queries that visit the
+same leaf are verified together.  The squared projected distance of a vector, divided by its
 squared true distance, follows a chi-square distribution; once the next leaf lies so far
 that a better neighbour would very likely have been met before, the search stops.
 
@@ -25,8 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DIRECTIONS = 6
-# Rows of a cell, about, and of a leaf at most.
-CELL_ROWS, LEAF_ROWS = 8_192, 128
+# Rows of a cell, about: the fewest and the most; a table has CELLS cells in between. Rows of a leaf at most.
+CELL_ROWS, MOST_CELL_ROWS, CELLS, LEAF_ROWS = 8_192, 65_536, 12, 128
+# Queries that a task receives, about, that it searches for at once, and results it holds before it trims them.
+QUERY_ROWS, QUERY_BATCH, FOUND_ROWS = 65_536, 1_024, 1_000_000
 # Vectors that the upper tree and the first bound of each query are taken from, at most.
 SAMPLE_ROWS = 4_096
 # Rounding errors of squared distances, as a share of the squared lengths, stay below this.
@@ -57,21 +60,49 @@ def boxes(points: np.ndarray, groups: list[np.ndarray]) -> tuple[np.ndarray, np.
     return np.array([points[g].min(axis=0) for g in groups]), np.array([points[g].max(axis=0) for g in groups])
 
 
-def box_distance(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Squared distance of a point to boxes."""
-    return (np.maximum(0, np.maximum(low - point, point - high)) ** 2).sum(axis=1)
+def box_distance(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Squared distance of every point to every box."""
+    total = np.zeros((len(points), len(low)))
+    for at, start, end in zip(points.T[:, :, None], low.T, high.T):
+        total += np.maximum(0, np.maximum(start - at, at - end)) ** 2
+    return total
 
 
-def best(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` rows with the largest inner product, summed in the same way for every row.
+def below(scores: np.ndarray) -> np.ndarray:
+    """Somewhat less than the scores, so that rounding hides no row."""
+    return scores - np.where(np.isinf(scores), 0, ROUNDING * (1 + np.abs(scores)))
 
-    ``rough`` has the products but for rounding, and minus infinity for rows to leave out.
-    """
-    edge = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-    near = np.flatnonzero((rough > -np.inf) & (rough >= (edge - 1e-9 * (1 + abs(edge)) if edge > -np.inf else edge)))
-    scores = (vectors[near] * query).sum(axis=1)
-    order = np.lexsort((ids[near], -scores))[:k]
-    return ids[near[order]], scores[order]
+
+class Nearest:
+    """The ``k`` best rows found so far for each of some queries, with the ``k``-th score."""
+
+    def __init__(self, bounds: np.ndarray, k: int):
+        self.k, self.least = k, bounds.copy()
+        self.last = np.full(len(bounds), np.inf)
+        self.kept = (np.array([], dtype=np.int64), np.array([], dtype=np.int64), np.array([]))
+        self.new, self.size = [], 0
+
+    def add(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray, always: np.ndarray) -> None:
+        """Note rows that may be among the best, and those to note ``always``."""
+        ahead = always[query] | (scores > self.least[query]) | ((scores == self.least[query]) & (ids <= self.last[query]))
+        self.new.append((query[ahead], ids[ahead], scores[ahead]))
+        self.size += int(ahead.sum())
+        if self.size > FOUND_ROWS:
+            self.trim()
+
+    def trim(self) -> None:
+        """Keep the ``k`` best of each query: higher scores, then smaller ids; a repeated row counts once."""
+        query, ids, scores = (np.concatenate(x) for x in zip(self.kept, *self.new))
+        order = np.lexsort((ids, -scores, query))
+        query, ids, scores = query[order], ids[order], scores[order]
+        fresh = np.ones(len(query), dtype=bool)
+        fresh[1:] = (np.diff(query) != 0) | (np.diff(ids) != 0) | (np.diff(scores) != 0)
+        query, ids, scores = query[fresh], ids[fresh], scores[fresh]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        full = (rank == self.k - 1) & (scores >= self.least[query])
+        self.least[query[full]], self.last[query[full]] = scores[full], ids[full]
+        self.kept = tuple(x[rank < self.k] for x in (query, ids, scores))
+        self.new, self.size = [], 0
 
 
 class Space:
@@ -94,48 +125,69 @@ class Space:
         points = self.project(vectors)
         return ((points[:, None, :] - self.centres) ** 2).sum(axis=2).argmin(axis=1)
 
-    def search(self, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> pd.DataFrame:
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """A score that the ``k``-th neighbour of each query reaches, from the sample."""
+        if len(self.sample) <= self.k:
+            return np.full(len(queries), -np.inf)
+        bounds = np.empty(len(queries))
+        for i in range(0, len(queries), QUERY_BATCH):
+            scores = queries[i : i + QUERY_BATCH] @ self.sample.T
+            bounds[i : i + QUERY_BATCH] = np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1]
+        return bounds
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray | None = None) -> pd.DataFrame:
         """The nearest of some vectors to each query, by incremental search of their kd-tree."""
+        bounds = self.bounds(queries) if bounds is None else bounds
         points = self.project(vectors)
         groups = leaves(points, LEAF_ROWS)
-        low, high = boxes(points, groups)
-        # The rows of a leaf lie side by side.
-        rows = np.concatenate(groups)
-        ids, vectors = ids[rows], vectors[rows]
-        cuts = np.r_[0, np.cumsum([len(g) for g in groups])].tolist()
-        lengths = (queries**2).sum(axis=1)
-        places = queries @ self.directions[:-1]
-        bound = np.partition(queries @ self.sample.T, -self.k - 1, axis=1)[:, -self.k - 1] if len(self.sample) > self.k else np.full(len(queries), -np.inf)
+        tree = [(ids[g], vectors[g]) for g in groups], *boxes(points, groups)
+        copies = np.sort(ids)
         out = []
-        for number, query, length, place, least in zip(query_ids, queries, lengths, places, bound):
-            distance = box_distance(place, low, high)
-            order = np.argsort(distance)
-            own = np.flatnonzero(ids == number)
-            scores = np.full(len(ids), -np.inf)
-            part = verified = 0
-            while part < len(order):
-                # The squared true distance of the k-th neighbour so far; that of a copy is 0 but for rounding.
-                reach = max(0, self.longest + length - 2 * least) + ROUNDING * (self.longest + length)
-                if verified >= self.k + len(own) and distance[order[part]] > self.ratio * reach:
-                    break
-                more = max(4, part)
-                for leaf in order[part : part + more].tolist():
-                    scores[cuts[leaf] : cuts[leaf + 1]] = vectors[cuts[leaf] : cuts[leaf + 1]] @ query
-                    verified += cuts[leaf + 1] - cuts[leaf]
-                scores[own] = -np.inf
-                part += more
-                if len(scores) > self.k:
-                    least = max(least, np.partition(scores, -self.k)[-self.k])
-            found, scores = best(ids, vectors, query, scores, self.k)
-            out.append(pd.DataFrame({"query_id": number, "vec_id": found, "score": scores}))
+        for i in range(0, len(queries), QUERY_BATCH):
+            batch = slice(i, i + QUERY_BATCH)
+            own = np.searchsorted(copies, query_ids[batch], "right") - np.searchsorted(copies, query_ids[batch])
+            query, found, scores = self._search(*tree, query_ids[batch], queries[batch], bounds[batch], self.k + own)
+            out.append(pd.DataFrame({"query_id": query_ids[batch][query], "vec_id": found, "score": scores}))
         return pd.concat(out, ignore_index=True)
 
+    def _search(self, tree, low, high, query_ids, queries, bounds, needed):
+        """One batch of queries; each visits its leaves by distance, in rounds that double their number."""
+        lengths = (queries**2).sum(axis=1)
+        distance = box_distance(queries @ self.directions[:-1], low, high)
+        order = np.argsort(distance, axis=1)
+        place = np.argsort(order, axis=1)
+        sizes = np.array([len(ids) for ids, _ in tree])[order]
+        # Leaves that a query visits in any case, to verify as many vectors as it needs.
+        due = np.take_along_axis(np.cumsum(sizes, axis=1) - sizes < needed[:, None], place, axis=1)
+        nearest = Nearest(below(bounds), self.k)
+        start, end = 0, 4
+        while start < len(tree):
+            # The squared true distance of the k-th neighbour so far; that of a copy is 0 but for rounding.
+            reach = np.maximum(0, self.longest + lengths - 2 * nearest.least) + ROUNDING * (self.longest + lengths)
+            visits = (place >= start) & (place < end) & (due | (distance <= self.ratio * reach[:, None]))
+            if not visits.any():
+                break
+            for leaf in np.flatnonzero(visits.any(axis=0)):
+                ids, vectors = tree[leaf]
+                asking = np.flatnonzero(visits[:, leaf])
+                least = np.where(due[asking, leaf], -np.inf, nearest.least[asking])
+                rough = queries[asking] @ vectors.T
+                query, row = np.nonzero(rough >= below(least)[:, None])
+                query = asking[query]
+                other = ids[row] != query_ids[query]
+                query, row = query[other], row[other]
+                # Summed in the same way for every row, so that copies score the same.
+                nearest.add(query, ids[row], (vectors[row] * queries[query]).sum(axis=1), due[:, leaf])
+            nearest.trim()
+            start, end = end, 2 * end
+        return nearest.kept
+
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.8, cell_rows: int = CELL_ROWS, seed: int = 0) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: float = 0.8, cell_rows: int | None = None, seed: int = 0) -> DataFrame:
     """The ``k`` nearest vectors found for each query, its own excepted: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding.  ``confidence`` is that of the stopping test for
@@ -153,6 +205,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: flo
     asked = queries.where(usable).select(F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     asked = asked.where(F.size("embedding") == most["size"])
     sample = clean.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toPandas()
+    cell_rows = cell_rows or min(MOST_CELL_ROWS, max(CELL_ROWS, most["n"] // CELLS))
     cells = min(len(sample), -(-most["n"] // cell_rows))
     space = Space(_matrix(sample["embedding"]), most["longest"], cells, k, confidence, seed)
     cell = F.pandas_udf(lambda v: pd.Series(space.cell(_matrix(v))) if len(v) else pd.Series([], dtype="int64"), "long")
@@ -161,13 +214,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, confidence: flo
     split = F.create_map(*[F.lit(x) for c in parts.items() for x in c])
     placed = placed.withColumn("part", F.pmod(F.xxhash64("vec_id"), split[F.col("cell")]))
     blocks = F.array(*[F.struct(F.lit(c).cast("long").alias("cell"), F.lit(p).cast("long").alias("part")) for c, n in parts.items() for p in range(n)])
-    asked = asked.select("query_id", "embedding", F.inline(blocks))
+    bound = F.pandas_udf(lambda v: pd.Series(space.bounds(_matrix(v))) if len(v) else pd.Series([], dtype="float64"), "double")
+    # Many queries are dealt to several tasks for each block of vectors.
+    deals = -(-asked.count() // QUERY_ROWS)
+    asked = asked.withColumn("bound", bound("embedding")).withColumn("deal", F.pmod(F.xxhash64("query_id"), F.lit(max(1, deals))))
+    asked = asked.select("query_id", "embedding", "bound", "deal", F.inline(blocks))
+    placed = placed.withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, deals) - 1).cast("long"))))
 
     def searched(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return space.search(rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), asked["query_id"].to_numpy(), _matrix(asked["embedding"]))
+        return space.search(rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), asked["query_id"].to_numpy(), _matrix(asked["embedding"]), asked["bound"].to_numpy())
 
-    found = placed.groupBy("cell", "part").cogroup(asked.groupBy("cell", "part")).applyInPandas(searched, result).distinct()
+    block = ["cell", "part", "deal"]
+    found = placed.groupBy(*block).cogroup(asked.groupBy(*block)).applyInPandas(searched, result).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -292,6 +293,17 @@ def test_neighbours_of_a_vector_with_many_copies():
     assert len(far) == 20
 
 
+def test_neighbours_of_many_queries_take_bounded_memory():
+    draw = np.random.default_rng(3)
+    vectors, queries = draw.normal(size=(4096, 8)), draw.normal(size=(20_000, 8))
+    space = neighbours.Space(vectors, (vectors**2).sum(axis=1).max(), 1, 5, 0.8, 0)
+    tracemalloc.start()
+    found = space.search(np.arange(300), vectors[:300], -1 - np.arange(20_000), queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 100_000 and peak < 300e6
+
+
 def test_secrets_found_and_taken_out(spark, empty):
     """Made-up credentials and look-alikes."""
     digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
