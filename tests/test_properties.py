@@ -42,6 +42,18 @@ def test_isolation_flags_two_percent_in_the_tails(spark, sf001):
         again.reading_id])
 
 
+def test_isolation_scores_over_many_tasks(spark):
+    """Every reading meets its meter's forest, however its rows are dealt to tasks."""
+    v = spark.range(4000).selectExpr("id AS reading_id", "concat('m', id % 20) AS meter_id", "double(id % 97) AS energy_kwh")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert isolation.isolation_scores(v, score_rows=70).where("score > 0").count() == 4000
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_isolation_forest_step_function():
     values = np.concatenate([np.linspace(0, 1, 300), [5.0, 6.0]])
     cuts, scores = isolation.fit_forest(values, seed=1)
