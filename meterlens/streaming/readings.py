@@ -8,19 +8,15 @@ time has moved past it, which keeps state bounded.
 Jobs that maintain keyed results (hourly usage, daily alerts, per-reading alerts)
 write each micro-batch to its own ``batch=<id>`` folder with overwrite, so a batch
 replayed after a restart replaces its own output instead of adding to it; with the
-checkpoint this gives exactly-once results.  Readers take each key's row from the
-highest batch.
+checkpoint this gives exactly-once results.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterlens.functions.numeric import is_number
 from meterlens.operators.alerts import DAILY_CRITICAL, HOURLY_CRITICAL, settings_by_day
@@ -77,109 +73,77 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch")
 
 
-def _end_at(state: GroupState, deadline: pd.Timestamp) -> None:
-    """Let a state end at ``deadline``, or with the next batch if arrival time has passed that."""
-    state.setTimeoutTimestamp(max(int(deadline.value // 1_000_000), state.getCurrentWatermarkMs() + 1))
-
-
 # --- hourly usage ---------------------------------------------------------------------
 
-HOURLY_OUT = ("kind string, meter_id string, hour_start timestamp, kwh double, readings long, "
-              "reading_id long, received_at timestamp")
-HOURLY_STATE = "kwh double, readings long"
-
-
-def _hourly_state(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    meter, hour_start = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    deadline = pd.Timestamp(hour_start) + pd.Timedelta(hours=1) + pd.Timedelta(LATENESS)
-    kwh, n = state.get if state.exists else (0.0, 0)
-    late = []
-    counted = 0
-    for pdf in frames:
-        ok = pdf["received_at"] <= deadline
-        kwh += float(pdf.loc[ok, "energy_kwh"].sum())
-        n += int(ok.sum())
-        counted += int(ok.sum())
-        if (~ok).any():
-            late.append(pdf.loc[~ok, ["reading_id", "energy_kwh", "received_at"]])
-    if counted or state.exists:
-        state.update((kwh, n))
-        _end_at(state, deadline)
-    if counted:
-        yield pd.DataFrame({"kind": ["hour"], "meter_id": [meter], "hour_start": [hour_start], "kwh": [kwh],
-                            "readings": [n], "reading_id": [None], "received_at": [None]})
-    for rows in late:
-        yield pd.DataFrame({"kind": "late", "meter_id": meter, "hour_start": hour_start,
-                            "kwh": rows["energy_kwh"].to_numpy(), "readings": None,
-                            "reading_id": rows["reading_id"].to_numpy(), "received_at": rows["received_at"]})
-
-
 def hourly_usage(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Hourly energy per meter, updated as readings arrive; readings arriving more than 48 hours
-    after their hour ends go to ``<out>/late``.  An hour's state is dropped once arrival
-    time passes that deadline."""
+    after their hour ends go to ``<out>/late``.
+
+    ``<out>/updates`` holds what each batch adds to its hours, so that no state is kept for
+    them; an hour gets no more once arrival time passes its deadline."""
     s = deduplicated(read_stream(spark, source))
-    s = s.filter(F.col("ts").isNotNull() & is_number("energy_kwh")).withColumn(
-        "hour_start", F.date_trunc("hour", "ts"))
-    agg = (s.select("meter_id", "hour_start", "reading_id", "energy_kwh", "received_at")
-           .groupBy("meter_id", "hour_start")
-           .applyInPandasWithState(_hourly_state, HOURLY_OUT, HOURLY_STATE, "update", GroupStateTimeout.EventTimeTimeout))
+    s = s.filter(F.col("ts").isNotNull() & is_number("energy_kwh")).select(
+        "meter_id", F.date_trunc("hour", "ts").alias("hour_start"), "reading_id", "energy_kwh", "received_at")
+    in_time = F.col("received_at") <= F.col("hour_start") + F.lit(dt.timedelta(hours=1) + LATENESS)
+    keys = ["meter_id", "hour_start"]
     writer = _batch_writer(out, {
-        "updates": lambda b: b.filter(F.col("kind") == "hour").select("meter_id", "hour_start", "kwh", "readings"),
-        "late": lambda b: b.filter(F.col("kind") == "late").select(
-            "meter_id", "hour_start", "reading_id", F.col("kwh").alias("energy_kwh"), "received_at"),
+        "updates": lambda b: b.filter(in_time).groupBy(*keys).agg(
+            F.sum("energy_kwh").alias("kwh"), F.count(F.lit(1)).alias("readings")),
+        "late": lambda b: b.filter(~in_time),
     })
-    q = (agg.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-         .outputMode("update").trigger(availableNow=True).start())
+    q = (s.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+         .outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
-    return latest_per_key(spark, f"{out}/updates", ["meter_id", "hour_start"])
+    return spark.read.parquet(f"{out}/updates").groupBy(*keys).agg(
+        F.sum("kwh").alias("kwh"), F.sum("readings").alias("readings"))
 
 
 # --- daily alerts ---------------------------------------------------------------------
 
-DAILY_OUT = "meter_id string, date date, total_kwh double"
-DAILY_STATE = "kwh double"
-
-
-def _daily_state(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    meter, day = key
-    if state.hasTimedOut:
-        total = state.get[0]
-        state.remove()
-        yield pd.DataFrame({"meter_id": [meter], "date": [day], "total_kwh": [total]})
-        return
-    deadline = pd.Timestamp(day) + pd.Timedelta(days=1) + pd.Timedelta(LATENESS)
-    kwh = state.get[0] if state.exists else 0.0
-    counted = 0
-    for pdf in frames:
-        ok = pdf["received_at"] <= deadline
-        kwh += float(pdf.loc[ok, "energy_kwh"].sum())
-        counted += int(ok.sum())
-    if counted or state.exists:
-        state.update((kwh,))
-        _end_at(state, deadline)
+OPEN_DAYS = "meter_id string, date date, total_kwh double"
 
 
 def daily_alerts(spark: SparkSession, source: str, settings: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Daily totals finalised 48 hours after each day ends, alerted against the user's
-    threshold in force that day; each alert is written once, in the batch that finalises it."""
-    s = deduplicated(read_stream(spark, source))
-    s = s.filter(F.col("ts").isNotNull() & is_number("energy_kwh")).withColumn("date", F.to_date("ts"))
-    final = (s.select("meter_id", "date", "energy_kwh", "received_at").groupBy("meter_id", "date")
-             .applyInPandasWithState(_daily_state, DAILY_OUT, DAILY_STATE, "append", GroupStateTimeout.EventTimeTimeout))
+    threshold in force that day; each alert is written once, in the batch that finalises it.
 
-    def alerts(batch: DataFrame) -> DataFrame:
-        with_setting = settings_by_day(batch, settings)
+    Each batch writes the latest arrival so far to ``<out>/arrival`` and the totals of the days
+    that aren't final to ``<out>/open``; the next batch goes on from there."""
+    s = deduplicated(read_stream(spark, source)).select("meter_id", "ts", "energy_kwh", "received_at")
+
+    def alerts(final: DataFrame) -> DataFrame:
+        with_setting = settings_by_day(final, settings)
         t = F.col("_in_force.daily_threshold_kwh")
         hit = with_setting.filter(t.isNotNull() & (F.col("total_kwh") > t))
         return hit.select("meter_id", "date", "total_kwh", t.alias("threshold"),
                           F.when(F.col("total_kwh") > DAILY_CRITICAL * t, "critical").otherwise("warning")
                           .alias("severity"))
 
-    q = (final.writeStream.foreachBatch(_batch_writer(out, {"alerts": alerts}))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.persist()
+        arrival = batch.agg(F.max("received_at").alias("received_at"))
+        deadline = F.col("date").cast("timestamp") + F.lit(dt.timedelta(days=1) + LATENESS)
+        totals = (batch.filter(F.col("ts").isNotNull() & is_number("energy_kwh"))
+                  .withColumn("date", F.to_date("ts")).filter(F.col("received_at") <= deadline)
+                  .groupBy("meter_id", "date").agg(F.sum("energy_kwh").alias("total_kwh")))
+        if batch_id > 0:
+            before = f"batch={batch_id - 1}"
+            arrival = arrival.unionByName(session.read.parquet(f"{out}/arrival/{before}")).agg(
+                F.max("received_at").alias("received_at"))
+            totals = (totals.unionByName(session.read.schema(OPEN_DAYS).parquet(f"{out}/open/{before}"))
+                      .groupBy("meter_id", "date").agg(F.sum("total_kwh").alias("total_kwh")))
+        arrival.write.mode("overwrite").parquet(f"{out}/arrival/batch={batch_id}")
+        latest = session.read.parquet(f"{out}/arrival/batch={batch_id}").first()["received_at"]
+        # Copies of a reading may trail by DEDUP_DELAY; only arrivals before that are complete.
+        final = F.coalesce(deadline < F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {DEDUP_DELAY}"), F.lit(False))
+        totals = totals.persist()
+        totals.filter(~final).write.mode("overwrite").parquet(f"{out}/open/batch={batch_id}")
+        alerts(totals.filter(final)).write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+        totals.unpersist()
+        batch.unpersist()
+
+    q = (s.writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
     return latest_per_key(spark, f"{out}/alerts", ["meter_id", "date"])
