@@ -7,6 +7,8 @@ import re
 import pytest
 
 from meterlens import jobs
+from meterlens.operators import readings
+from meterlens.sources import tables
 
 
 def plan(df) -> str:
@@ -38,3 +40,15 @@ def test_row_windows_never_partition_by_meter_alone(spark, sf001, name):
     for part, order in row_windows:
         keys = [k.split("#")[0].strip() for k in part.split(",")]
         assert keys != ["meter_id"], f"row window partitioned by meter alone: {part} / {order}"
+
+
+def test_larger_tables_get_more_shuffle_partitions(spark, sf001, monkeypatch):
+    """A task's share must not grow with the table."""
+    before = spark.conf.get(tables.PARTITIONS_CONF, None)
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 10_000)
+    try:
+        v = readings.distinct_readings(tables.readings(spark, sf001))
+        assert int(spark.conf.get(tables.PARTITIONS_CONF)) > 50
+        assert f"{spark.conf.get(tables.PARTITIONS_CONF)})" in "".join(re.findall(r"hashpartitioning\(.*?\)", plan(v)))
+    finally:
+        spark.conf.unset(tables.PARTITIONS_CONF) if before is None else spark.conf.set(tables.PARTITIONS_CONF, before)
