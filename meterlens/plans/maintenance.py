@@ -19,11 +19,10 @@ def load_readings(raw: DataFrame, path: str) -> DataFrame:
 
 def validate_and_split(raw: DataFrame, meters: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Classify readings, write ok rows to the clean table and the others to quarantine."""
-    status = versions.write(rd.validate_readings(raw, meters), f"{quarantine_path}-status")
-    rows = rd.distinct_readings(raw).join(status.select("reading_id", "status", "deliveries", "late"), "reading_id")
+    rows = versions.write(rd.classified_readings(raw, meters), f"{quarantine_path}-status")
     rows.filter(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(clean_path)
     rows.filter(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path)
-    return status
+    return rows.select("reading_id", "meter_id", "deliveries", "status", "late")
 
 
 VERSION_COLUMNS = ["meter_id", "ts", "reading_id", "received_at", "seq", "energy_kwh"]

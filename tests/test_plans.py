@@ -52,3 +52,9 @@ def test_larger_tables_get_more_shuffle_partitions(spark, sf001, monkeypatch):
         assert f"{spark.conf.get(tables.PARTITIONS_CONF)})" in "".join(re.findall(r"hashpartitioning\(.*?\)", plan(v)))
     finally:
         spark.conf.unset(tables.PARTITIONS_CONF) if before is None else spark.conf.set(tables.PARTITIONS_CONF, before)
+
+
+def test_validation_deals_readings_out_once(spark, sf001):
+    p = plan(readings.validate_readings(tables.readings(spark, sf001), tables.meters(spark, sf001)))
+    keys = re.findall(r"Exchange hashpartitioning\((.*)\)", p)
+    assert len([k for k in keys if "reading_id#" in k or "ts#" in k]) == 1
