@@ -54,6 +54,12 @@ def test_larger_tables_get_more_shuffle_partitions(spark, sf001, monkeypatch):
         spark.conf.unset(tables.PARTITIONS_CONF) if before is None else spark.conf.set(tables.PARTITIONS_CONF, before)
 
 
+def test_rows_are_dealt_out_before_copies_are_removed(spark, sf001):
+    """Looking for copies while scanning would hold the rows of a whole file in memory."""
+    p = plan(readings.distinct_readings(tables.readings(spark, sf001)))
+    assert "HashAggregate" in p and "HashAggregate" not in p.rsplit("Exchange", 1)[1]
+
+
 def test_validation_deals_readings_out_once(spark, sf001):
     p = plan(readings.validate_readings(tables.readings(spark, sf001), tables.meters(spark, sf001)))
     keys = re.findall(r"Exchange hashpartitioning\((.*)\)", p)
