@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.numeric import is_number
 from meterlens.operators.alerts import DAILY_CRITICAL, HOURLY_CRITICAL, settings_by_day
+from meterlens.operators.readings import distinct_readings
 from meterlens.sources import store
 from meterlens.sources.tables import normalise_times, use_utc
 
@@ -100,16 +101,23 @@ def hourly_usage(spark: SparkSession, source: str, out: str, checkpoint: str) ->
 
 # --- daily alerts ---------------------------------------------------------------------
 
-OPEN_DAYS = "meter_id string, date date, total_kwh double"
+OPEN_READINGS = "reading_id long, meter_id string, date date, energy_kwh double"
 
 
 def daily_alerts(spark: SparkSession, source: str, settings: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Daily totals finalised 48 hours after each day ends, alerted against the user's
     threshold in force that day; each alert is written once, in the batch that finalises it.
 
-    Each batch writes the latest arrival so far to ``<out>/arrival`` and the totals of the days
-    that aren't final to ``<out>/open``; the next batch goes on from there."""
-    s = deduplicated(read_stream(spark, source)).select("meter_id", "ts", "energy_kwh", "received_at")
+    Each batch writes the latest arrival so far to ``<out>/arrival`` and the readings of the days
+    that aren't final to ``<out>/open_readings``; the next batch goes on from there.  Copies of a
+    reading belong to the same day, so they are removed when its day is added up, and no state
+    is kept for readings of final days."""
+    s = read_stream(spark, source).select("reading_id", "meter_id", "ts", "energy_kwh", "received_at")
+    deadline = F.col("date").cast("timestamp") + F.lit(dt.timedelta(days=1) + LATENESS)
+
+    def is_final(latest: dt.datetime | None) -> Column:
+        # Copies of a reading may trail by DEDUP_DELAY; only arrivals before that are complete.
+        return F.coalesce(deadline < F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {DEDUP_DELAY}"), F.lit(False))
 
     def alerts(final: DataFrame) -> DataFrame:
         with_setting = settings_by_day(final, settings)
@@ -121,27 +129,23 @@ def daily_alerts(spark: SparkSession, source: str, settings: DataFrame, out: str
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.persist()
         arrival = batch.agg(F.max("received_at").alias("received_at"))
-        deadline = F.col("date").cast("timestamp") + F.lit(dt.timedelta(days=1) + LATENESS)
-        totals = (batch.filter(F.col("ts").isNotNull() & is_number("energy_kwh"))
-                  .withColumn("date", F.to_date("ts")).filter(F.col("received_at") <= deadline)
-                  .groupBy("meter_id", "date").agg(F.sum("energy_kwh").alias("total_kwh")))
+        counted = (batch.filter(F.col("ts").isNotNull() & is_number("energy_kwh"))
+                   .withColumn("date", F.to_date("ts")).filter(F.col("received_at") <= deadline)
+                   .select("reading_id", "meter_id", "date", "energy_kwh"))
         if batch_id > 0:
-            before = f"batch={batch_id - 1}"
-            arrival = arrival.unionByName(session.read.parquet(f"{out}/arrival/{before}")).agg(
-                F.max("received_at").alias("received_at"))
-            totals = (totals.unionByName(session.read.schema(OPEN_DAYS).parquet(f"{out}/open/{before}"))
-                      .groupBy("meter_id", "date").agg(F.sum("total_kwh").alias("total_kwh")))
+            before = session.read.parquet(f"{out}/arrival/batch={batch_id - 1}")
+            counted = counted.filter(~is_final(before.first()["received_at"])).unionByName(
+                session.read.schema(OPEN_READINGS).parquet(f"{out}/open_readings/batch={batch_id - 1}"))
+            arrival = arrival.unionByName(before).agg(F.max("received_at").alias("received_at"))
         arrival.write.mode("overwrite").parquet(f"{out}/arrival/batch={batch_id}")
-        latest = session.read.parquet(f"{out}/arrival/batch={batch_id}").first()["received_at"]
-        # Copies of a reading may trail by DEDUP_DELAY; only arrivals before that are complete.
-        final = F.coalesce(deadline < F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {DEDUP_DELAY}"), F.lit(False))
-        totals = totals.persist()
-        totals.filter(~final).write.mode("overwrite").parquet(f"{out}/open/batch={batch_id}")
-        alerts(totals.filter(final)).write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+        final = is_final(session.read.parquet(f"{out}/arrival/batch={batch_id}").first()["received_at"])
+        distinct_readings(counted.filter(~final)).write.mode("overwrite").parquet(
+            f"{out}/open_readings/batch={batch_id}")
+        totals = (distinct_readings(counted.filter(final))
+                  .groupBy("meter_id", "date").agg(F.sum("energy_kwh").alias("total_kwh"))).persist()
+        alerts(totals).write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
         totals.unpersist()
-        batch.unpersist()
 
     q = (s.writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())

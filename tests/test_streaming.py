@@ -76,3 +76,18 @@ def test_stream_restarts_match_batch(spark, landing, name):
     else:
         _check(spark, base, name, first)
     assert second.count() == first.count()
+
+
+def test_daily_alerts_count_late_copies_once_without_state(spark):
+    """Readings made up for the test: one copy comes a batch later, the last arrival closes the day."""
+    folder, work = tempfile.mkdtemp(prefix="landing-", dir="/tmp"), tempfile.mkdtemp(prefix="daily-", dir="/tmp")
+    settings = spark.sql("SELECT 1L setting_id, 'm' meter_id, TIMESTAMP '2024-01-01' set_at, "
+                         "10.0D daily_threshold_kwh, 5.0D hourly_threshold_kwh")
+    first, copy = (1, "m", "2024-03-01 08:00", "2024-03-01 09:00", 7.0), (2, "m", "2024-03-01 10:00", "2024-03-01 11:00", 4.0)
+    for i, rows in enumerate([[first, copy], [copy], [(3, "m", "2024-03-09 08:00", "2024-03-09 09:00", 1.0)]]):
+        df = pd.DataFrame(rows, columns=["reading_id", "meter_id", "ts", "received_at", "energy_kwh"])
+        df = df.astype({"ts": "datetime64[us]", "received_at": "datetime64[us]"})
+        df.to_parquet(os.path.join(folder, f"readings-{i}.parquet"), index=False)
+        alerts = streams.daily_alerts(spark, folder, settings, f"{work}/out", f"{work}/checkpoint").collect()
+        assert [(str(a.date), a.total_kwh, a.severity) for a in alerts] == ([("2024-03-01", 11.0, "warning")] if i == 2 else [])
+    assert not os.path.exists(f"{work}/checkpoint/state")
