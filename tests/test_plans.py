@@ -54,6 +54,19 @@ def test_larger_tables_get_more_shuffle_partitions(spark, sf001, monkeypatch):
         spark.conf.unset(tables.PARTITIONS_CONF) if before is None else spark.conf.set(tables.PARTITIONS_CONF, before)
 
 
+def test_tasks_take_small_shares_of_shuffled_data(spark, sf001):
+    """Joined into large shares, shuffled rows would take more memory the larger the table."""
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    try:
+        for given, kept in (("64MB", str(8 << 20)), ("1m", "1m")):
+            spark.conf.set(name, given)
+            tables.readings(spark, sf001)
+            assert spark.conf.get(name) == kept
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_rows_are_dealt_out_before_copies_are_removed(spark, sf001):
     """Looking for copies while scanning would hold the rows of a whole file in memory."""
     p = plan(readings.distinct_readings(tables.readings(spark, sf001)))
