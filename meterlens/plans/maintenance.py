readings_merge: read a batch once and write each table once

Symptom: Merging 3,519,083 readings read 20,971,572 rows to return 3,475,608.
Evidence: The batch was scanned a second time for its dates, and both tables were written to a spare folder, read and written again, though only a versions table that already has rows is both read and replaced.
Fix: A first batch goes straight into the versions table, and the current versions straight into theirs; later batches work out their dates once instead of twice.
Effect: at 1 GB of input CPU 1423 -> 1071 s, shuffle 7.82 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.16 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7107 -> 5471 s, shuffle 48.65 -> 41.48 GB, spill 0.69 -> 0.72 GB, read 23.27 -> 11.83 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1307 -> 1260 s, shuffle 7.55 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.07 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterlens.operators import readings as rd
 from meterlens.operators import series
 from meterlens.operators.usage import hourly_rollup
+from meterlens.session import materialize
 from meterlens.sources import store, versions
 
 
@@ -35,20 +36,23 @@ def merge_readings(batch: DataFrame, table: str) -> DataFrame:
     current version and the version count are recomputed from the full history of the
     touched dates: merging is idempotent and independent of batch order, and an older
     version never replaces a newer one.  Only dates present in the batch are rewritten.
+    The first batch has no history, so what it touches is the whole table.
     """
     spark = batch.sparkSession
     versions_path, current_path = f"{table}/versions", f"{table}/current"
     cands = (batch.filter(F.col("ts").isNotNull()).select(*VERSION_COLUMNS)
              .withColumn("date", F.to_date("ts")))
-    touched = cands.select("date").distinct()
+    touched = None
     if store.exists(spark, versions_path):
-        old = spark.read.parquet(versions_path).join(touched, "date", "left_semi")
-        cands = old.unionByName(cands)
-    merged_versions = cands.dropDuplicates(["reading_id"])
-    store.replace_partitions(merged_versions, versions_path, "date", stage_root=table)
-    touched_versions = spark.read.parquet(versions_path).join(touched, "date", "left_semi")
-    current = rd.merge_versions(touched_versions).withColumn("date", F.to_date("ts"))
-    store.replace_partitions(current, current_path, "date", stage_root=table)
+        touched = materialize(cands.select("date").distinct())
+        cands = spark.read.parquet(versions_path).join(touched, "date", "left_semi").unionByName(cands)
+    # Only versions that come from the table itself have to be written elsewhere first.
+    store.replace_partitions(cands.dropDuplicates(["reading_id"]), versions_path, "date",
+                             stage_root=None if touched is None else table)
+    held = spark.read.parquet(versions_path)
+    if touched is not None:
+        held = held.join(touched, "date", "left_semi")
+    store.replace_partitions(rd.merge_versions(held).withColumn("date", F.to_date("ts")), current_path, "date")
     return spark.read.parquet(current_path).drop("date")
 
 

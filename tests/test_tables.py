@@ -39,6 +39,37 @@ def test_merge_is_order_independent_and_idempotent(spark, sf001):
     assert forward == expected and backward == expected and again == expected
 
 
+def test_merging_reads_a_first_batch_once(spark, tiny):
+    raw, read = tables.readings(spark, tiny), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    batch, table = raw.mapInPandas(counted, raw.schema), fresh_folder(spark, "merge-once")
+    maintenance.merge_readings(batch, table)
+    assert read.value == raw.count()
+    # Later batches are read once more, for the dates whose history they touch.
+    maintenance.merge_readings(batch, table)
+    assert read.value == 3 * raw.count()
+
+
+def test_merging_keeps_odd_readings(spark):
+    """Made-up readings: repeated rows, a correction, and missing times, meters and values."""
+    day, hour = dt.datetime(2025, 1, 1), dt.timedelta(hours=1)
+    held = [(1, "a", 0, day, day, 1.0), (1, "a", 0, day, day, 1.0), (2, "a", 1, None, day, 2.0), (3, None, 2, day, day, 3.0),
+            (4, "a", 3, day + hour, day, None), (5, "b", 4, day + 30 * hour, day, float("nan"))]
+    later = [(6, "a", 5, day, day + hour, None), (7, "a", 6, day + hour, day - hour, 7.0)]
+    schema, table = "reading_id long, meter_id string, seq long, ts timestamp, received_at timestamp, energy_kwh double", fresh_folder(spark, "merge-odd")
+    cols = ["meter_id", "ts", "reading_id", "energy_kwh", "versions"]
+    maintenance.merge_readings(spark.createDataFrame(held, schema), table)
+    for _ in range(2):
+        found = maintenance.merge_readings(spark.createDataFrame(later, schema), table)
+        assert sorted(str(tuple(r[c] for c in cols)) for r in found.collect()) == sorted(map(str, [
+            ("a", day, 6, None, 2), ("a", day + hour, 4, None, 2), ("b", day + 30 * hour, 5, float("nan"), 1), (None, day, 3, 3.0, 1)]))
+
+
 def test_rollup_rewrites_only_dates_with_new_readings(spark, sf001):
     raw = tables.readings(spark, sf001)
     cut = raw.agg(F.percentile_approx("received_at", 0.8)).first()[0]
