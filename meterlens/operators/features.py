align_features: compute each stretch of a rolling frame once

Symptom: Working out the features of 3,408,193 rows took 88 s of task time in one stage, over half of the whole job.
Evidence: The standard deviations over 48 and 168 readings looked up the same earlier stretches of 24 readings again at each use, so the window added 136 columns to each row, most of them copies of each other.
Fix: Each stretch and each frame's mean is a column of its own that the formulas share. The values are the same to the last bit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1757 -> 1413 s, shuffle 3.40 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 4.06 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 9047 -> 6548 s, shuffle 22.81 -> 22.81 GB, spill 0.00 -> 0.00 GB, read 24.32 -> 24.32 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1659 -> 1336 s, shuffle 3.28 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -54,11 +54,9 @@ def rolling_exprs(value: str = "energy_kwh", means=ROLLING_MEANS, stds=ROLLING_S
 
     A frame is full exactly when the row's series position is at least N (the bucket
     halo supplies the rows before a bucket).  Means come from one running sum per
-    bucket, ``(S[i-1] - S[i-1-N]) / N``, which costs the same for every N.  Standard
-    deviations of long frames are put together from frames of ``BASE`` rows that lie one
-    after another: their squared deviations add up, with the squared distances of their
-    means.  Unlike differences of running squares this loses no digits where readings are
-    large and vary little, and equal readings give exactly 0.
+    bucket, ``(S[i-1] - S[i-1-N]) / N``, which costs the same for every N.  For frames of
+    whole multiples of ``BASE`` rows the result holds the mean and squared deviations of
+    each stretch of ``BASE`` rows, once for all frames; ``with_long_stds`` puts them together.
     """
     out = {}
     w = series.bucket_window()
@@ -70,16 +68,35 @@ def rolling_exprs(value: str = "energy_kwh", means=ROLLING_MEANS, stds=ROLLING_S
     for n in stds:
         if n % BASE:
             std = F.stddev_samp(value).over(w.rowsBetween(-n, -1))
+            out[f"rolling_{n}_std"] = F.when(F.col("pos") >= n, std).otherwise(F.lit(0.0))
         else:
-            parts = [(F.col(BASE_MEAN), F.col(BASE_SQUARES))]
-            parts += [(F.lag(BASE_MEAN, k).over(w), F.lag(BASE_SQUARES, k).over(w)) for k in range(BASE, n, BASE)]
-            mean = sum((m for m, _ in parts), F.lit(0.0)) / F.lit(float(len(parts)))
-            squares = sum((q + F.lit(float(BASE)) * (m - mean) * (m - mean) for m, q in parts), F.lit(0.0))
-            std = F.sqrt(squares / F.lit(n - 1.0))
-        out[f"rolling_{n}_std"] = F.when(F.col("pos") >= n, std).otherwise(F.lit(0.0))
+            out |= {f"{c}_{k}": F.lag(c, k).over(w) if k else F.col(c)
+                    for k in range(0, n, BASE) for c in (BASE_MEAN, BASE_SQUARES)}
     return out
 
 
+def with_long_stds(df: DataFrame, stds=ROLLING_STDS) -> DataFrame:
+    """Add the standard deviations of long frames, from the stretches that ``rolling_exprs`` gives.
+
+    The squared deviations of stretches that lie one after another add up, with the squared
+    distances of their means.  Unlike differences of running squares this loses no digits where
+    readings are large and vary little, and equal readings give exactly 0.  Each frame's mean is
+    a column of its own: written out at every use, it would make the generated code too long to compile.
+    """
+    frames = {n: range(0, n, BASE) for n in stds if n % BASE == 0}
+    means, out = {}, {}
+    for n, ks in frames.items():
+        mean = F.col(f"{BASE_MEAN}_of_{n}")
+        means[f"{BASE_MEAN}_of_{n}"] = sum((F.col(f"{BASE_MEAN}_{k}") for k in ks), F.lit(0.0)) / F.lit(float(len(ks)))
+        squares = F.lit(0.0)
+        for k in ks:
+            away = F.col(f"{BASE_MEAN}_{k}") - mean
+            squares = squares + (F.col(f"{BASE_SQUARES}_{k}") + F.lit(float(BASE)) * away * away)
+        out[f"rolling_{n}_std"] = F.when(F.col("pos") >= n, F.sqrt(squares / F.lit(n - 1.0))).otherwise(F.lit(0.0))
+    df = df.withColumns(means)
+    return df.withColumns(out).drop(*[c for c in df.columns if c.startswith((BASE_MEAN, BASE_SQUARES))])
+
+
 def ewm_exprs(value: str = "energy_kwh", spans=EWM_SPANS, lookback: int = EWM_LOOKBACK) -> dict:
     return {f"ewm_{s}": series.ewm_previous(value, s, lookback) for s in spans}
 
@@ -115,7 +132,7 @@ def lag_features(v: DataFrame) -> DataFrame:
 
 def rolling_window_features(v: DataFrame) -> DataFrame:
     p = v.select("reading_id", "meter_id", "ts", "seq", "energy_kwh")
-    out = windowed(p, rolling_exprs(), max(ROLLING_MEANS + ROLLING_STDS))
+    out = with_long_stds(windowed(p, rolling_exprs(), max(ROLLING_MEANS + ROLLING_STDS)))
     return out.select("reading_id", "meter_id", *MEAN_COLUMNS, *STD_COLUMNS)
 
 
@@ -145,7 +162,7 @@ def interaction_features(v: DataFrame) -> DataFrame:
 def all_features(rows: DataFrame) -> DataFrame:
     """Every model feature for readings (reading_id, meter_id, ts, seq, energy_kwh), with pos and n."""
     exprs = {**lag_exprs(), **rolling_exprs(), **ewm_exprs()}
-    out = windowed(rows, exprs, EWM_LOOKBACK)
+    out = with_long_stds(windowed(rows, exprs, EWM_LOOKBACK))
     return cyclical_columns(add_calendar(out, day_of_year=True))
 
 

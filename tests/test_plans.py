@@ -7,7 +7,7 @@ import re
 import pytest
 
 from meterlens import jobs
-from meterlens.operators import readings
+from meterlens.operators import features, readings
 from meterlens.sources import tables
 
 
@@ -77,3 +77,17 @@ def test_validation_deals_readings_out_once(spark, sf001):
     p = plan(readings.validate_readings(tables.readings(spark, sf001), tables.meters(spark, sf001)))
     keys = re.findall(r"Exchange hashpartitioning\((.*)\)", p)
     assert len([k for k in keys if "reading_id#" in k or "ts#" in k]) == 1
+
+
+def test_stretches_of_long_frames_are_computed_once(spark, tiny):
+    """A window that works out the same earlier row for every use holds and copies far wider rows."""
+    name = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1000")
+    try:
+        table = features.training_table(readings.valid_readings(tables.readings(spark, tiny)))
+        p = table._jdf.queryExecution().optimizedPlan().toString()
+        lags = re.findall(r"lag\((_base_\w+)#\d+L?, (-\d+)", p)
+        assert lags and len(lags) == len(set(lags))
+    finally:
+        spark.conf.set(name, before)
