@@ -91,3 +91,9 @@ def test_stretches_of_long_frames_are_computed_once(spark, tiny):
         assert lags and len(lags) == len(set(lags))
     finally:
         spark.conf.set(name, before)
+
+
+def test_rows_are_copied_into_buckets_by_compiled_code(spark, tiny):
+    """A list of buckets that is built and filtered for each row keeps Spark from compiling the step."""
+    p = plan(jobs.lag_features(spark, tiny))
+    assert "Generate explode(" in p and "lambdafunction" not in p

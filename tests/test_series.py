@@ -60,6 +60,15 @@ def test_bucketed_frames_match_whole_series(spark, bucket_rows):
     pd.testing.assert_frame_equal(g, e, check_exact=False, rtol=1e-12)
 
 
+def test_rows_near_a_bucket_edge_are_copied_next_door(spark):
+    rows = spark.range(9).select(F.lit("m").alias("meter_id"), F.col("id").alias("pos"))
+    out = series.bucketed(rows, lookback=1, lookahead=2, bucket_rows=4)
+    found = sorted((r._bucket, r.pos, r._own) for r in out.collect())
+    assert found == sorted([(i // 4, i, True) for i in range(9)] + [(1, 3, False), (2, 7, False)]
+                           + [(0, 4, False), (0, 5, False), (1, 8, False)])
+    assert series.bucketed(rows.limit(0), lookback=1, bucket_rows=4).count() == 0
+
+
 @pytest.mark.parametrize("span", [12, 24])
 def test_ewm_matches_pandas_recursion(spark, span):
     df = _series_df(spark, {"a": 2500, "b": 3}, ties=False)
